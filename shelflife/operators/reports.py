@@ -23,12 +23,10 @@ from shelflife import schema as S
 from shelflife.functions.labels import TIMING_BUCKETS, percent, timing_bucket
 from shelflife.operators.ranking import top_k, top_k_per_group, with_positions
 
-ALL = Window.partitionBy()
 
-
-def _sum_or_null(c: str) -> Column:
-    """Sum of the non-NULL values; NULL when there are none."""
-    return F.sum(c)
+def _everything() -> Window:
+    """A window over the whole (already grouped, small) result."""
+    return Window.partitionBy()
 
 
 def top_wasted_products(df: DataFrame, k: int = 10, column: str = S.FOOD_DETAIL) -> DataFrame:
@@ -61,7 +59,7 @@ def items_and_share(df: DataFrame, column: str) -> DataFrame:
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("items"))
     )
-    return counts.select(column, "items", percent("items", F.sum("items").over(ALL)).alias("pct"))
+    return counts.select(column, "items", percent("items", F.sum("items").over(_everything())).alias("pct"))
 
 
 def waste_by_food_type(df: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def waste_by_retailer_type(df: DataFrame) -> DataFrame:
     return grouped.select(
         S.RETAILER_TYPE,
         "items",
-        percent("items", F.sum("items").over(ALL)).alias("pct"),
+        percent("items", F.sum("items").over(_everything())).alias("pct"),
         "total_value",
         F.try_divide("total_value", "valued_items").alias("avg_value"),
     )

@@ -16,10 +16,12 @@ from shelflife import schema as S
 from shelflife.operators import cleaning as C
 from shelflife.operators import profiling as P
 from shelflife.operators import reports as R
+from shelflife.operators import sketches as K
 from shelflife.plans import jobs as J
 from shelflife.session import run_folder, unique_name
 from shelflife.sources import landing as L
 from shelflife.sources import tables as T
+from shelflife.streaming import jobs as ST
 
 RAW = "discarded_items"
 LANDING = "landing_files"
@@ -290,3 +292,64 @@ def upsert_raw_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/delivered",
         f"{root}/raw",
     )
+
+
+# --- approximate profiles -------------------------------------------------------------
+
+
+def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_category_cardinality(profiled_rows(spark, data_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_value_quantiles(published_items(spark, data_dir))
+
+
+def approx_days_to_expiry_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_days_to_expiry_quantiles(published_items(spark, data_dir))
+
+
+def approx_distinct_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_products_per_store(published_items(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_top_products(published_items(spark, data_dir))
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def stream_land_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-land")
+    listing = ST.read_listing_stream(spark, data_dir, file_glob=f"{LANDING}.parquet")
+    ST.land_stream(listing, f"{root}/raw", f"{root}/checkpoint")
+    return T.read_raw(spark, f"{root}/raw")
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.read_raw_stream(spark, data_dir, file_glob=f"{RAW}.parquet")
+
+
+def stream_clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-clean")
+    ST.clean_stream(_raw_stream(spark, data_dir), f"{root}/processed", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/processed").select(*S.PROCESSED_COLUMNS)
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-daily")
+    ST.daily_counts_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-top")
+    ST.top_products_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.schema(ST.TOP_SCHEMA).parquet(f"{root}/result")
+
+
+def stream_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-audit")
+    ST.rejection_audit_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")

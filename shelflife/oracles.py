@@ -1,6 +1,6 @@
 """DuckDB SQL that states the expected result of a job, kept beside each job's code.
 
-Each ``<job>.sql`` file next to an operator module holds SQL over the tables
+Each ``<job>.sql`` file next to the module that builds the job holds SQL over the tables
 ``discarded_items``, ``landing_files`` and ``published_items``; the tests run it
 in DuckDB and compare it with the Spark job.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("shelflife.operators",)
+_PACKAGES = ("shelflife.operators", "shelflife.streaming")
 
 
 def oracle_queries() -> dict[str, str]:

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife import schema as S
+from shelflife.operators import classify as CL
 from shelflife.operators import cleaning as C
 from shelflife.operators import profiling as P
 from shelflife.operators import reports as R
 from shelflife.operators import sketches as K
+from shelflife.plans import dashboard as D
 from shelflife.plans import jobs as J
 from shelflife.session import run_folder, unique_name
 from shelflife.sources import landing as L
@@ -353,3 +355,18 @@ def stream_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-audit")
     ST.rejection_audit_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/result")
+
+
+# --- dashboard, product families and food-type prediction -----------------------------
+
+
+def reproduce_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.reproduce_dashboard(published_items(spark, data_dir))
+
+
+def product_family_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.product_family_ranking(published_items(spark, data_dir))
+
+
+def predict_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.predict_food_type(cleaned_items(spark, data_dir))

@@ -76,7 +76,11 @@ def read_landing_folder_stream(
     spark: SparkSession, uri: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Files arriving in a landing folder, oldest first, as a stream of binary-file rows."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (

@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ISO_DATE_FORMAT = "yyyy-MM-dd"
 # Four digits, hyphen, two digits, hyphen, two digits; nothing before or after.
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -55,11 +54,16 @@ def has_ten_chars_trimmed(c: str | Column) -> Column:
 
 
 def parse_iso_date(c: str | Column) -> Column:
-    """Parses an exact ``yyyy-MM-dd`` string naming a real day; anything else is NULL."""
+    """Parses an exact ``yyyy-MM-dd`` string naming a real day; anything else is NULL.
+
+    Once the shape is exact, a plain ``try_cast`` to date reads it the same way
+    as ``try_to_date(c, 'yyyy-MM-dd')`` (impossible days such as 2023-02-29 or
+    month 13 are NULL) and is cheaper, since it needs no formatter.
+    """
     text = _col(c)
     return F.when(
         (F.length(text) == 10) & text.rlike(ISO_DATE_SHAPE),
-        F.try_to_date(text, ISO_DATE_FORMAT),
+        text.try_cast(T.DateType()),
     )
 
 

@@ -8,8 +8,7 @@ its name, with Laplace smoothing, trained on the labelled products' words.
 Everything is DataFrame aggregation and joins keyed by word or product:
 word-label counts are summed map-side, scoring joins each product's words
 with the per-word log-likelihoods, and the four labels are expanded from a
-literal array rather than joined in, so no step grows with products x labels
-beyond the four scores each product needs.  Only per-label figures (four
+literal array rather than joined in.  Only per-label figures (four
 rows) and the vocabulary size reach the driver.
 """
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife import schema as S
+from shelflife.session import checkpoint_root
 
 # Word characters in product names: letters, digits and '%' (as in "2% milk").
 WORD_SPLIT = r"[^\p{L}\p{N}%]+"
@@ -46,12 +46,18 @@ def predict_food_type(
     smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """One row per distinct non-NULL product with ``predicted_food_type``, always one of ``labels``."""
-    products = cleaned.where(F.col(product).isNotNull()).select(product).distinct()
-    per_label = (
-        cleaned.where(F.col(product).isNotNull() & F.col(label).isin(*labels))
-        .groupBy(product, label)
+    checkpoint_root(cleaned.sparkSession)
+    # Rows per (product, label), with unlabelled rows under a NULL label: one
+    # small table that every later step reads.  It is checkpointed once, so the
+    # raw rows are scanned and cleaned once however many steps read it.
+    by_product = (
+        cleaned.where(F.col(product).isNotNull())
+        .groupBy(product, F.when(F.col(label).isin(*labels), F.col(label)).alias(label))
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
     )
+    products = by_product.select(product).distinct()
+    per_label = by_product.where(F.col(label).isNotNull())
 
     # Most frequent label of each labelled product (ties go to the greater label name).
     majority = per_label.groupBy(product).agg(
@@ -102,28 +108,20 @@ def predict_food_type(
         .groupBy(product, label)
         .agg(F.sum("log_lik").alias("log_lik"))
     )
-    scored = (
-        products.select(product, F.explode(_labels_array(labels)).alias(label))
-        .join(F.broadcast(label_stats.select(label, "log_prior")), label, "left")
-        .join(evidence, [product, label], "left")
-        .select(
-            product,
-            label,
-            (
-                F.coalesce(F.col("log_prior"), F.lit(float("-inf")))
-                + F.coalesce(F.col("log_lik"), F.lit(0.0))
-            ).alias("score"),
-        )
-    )
-    bayes = scored.groupBy(product).agg(
-        F.max_by(label, F.struct("score", label)).alias("bayes")
+    # Every vocabulary word carries a smoothed score for all labels, so a product
+    # with any known word has evidence for every label; a product with none
+    # falls back to the most frequent label overall.
+    bayes = (
+        evidence.join(F.broadcast(label_stats.select(label, "log_prior")), label)
+        .groupBy(product)
+        .agg(F.max_by(label, F.struct(F.col("log_lik") + F.col("log_prior"), F.col(label))).alias("bayes"))
     )
+    commonest = max(figures, key=lambda r: (r["rows"], r[label]))[label] if figures else labels[0]
     return (
         products.join(majority, product, "left")
         .join(bayes, product, "left")
         .select(
             product,
-            # With no labelled rows at all there is nothing to learn; fall back to the first label.
-            F.coalesce("majority", "bayes", F.lit(labels[0])).alias("predicted_food_type"),
+            F.coalesce("majority", "bayes", F.lit(commonest)).alias("predicted_food_type"),
         )
     )

@@ -31,10 +31,6 @@ def drop_columns(df: DataFrame, columns: Iterable[str] = S.UNUSED_COLUMNS) -> Da
     return df.drop(*columns)
 
 
-def _already_dates(df: DataFrame, columns: Sequence[str]) -> bool:
-    return all(isinstance(_dtype(df, c), T.DateType) for c in columns)
-
-
 def date_length_ok(df: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -> Column:
     """Predicate of the job's date check: every date column is exactly ten characters.
 
@@ -185,26 +181,13 @@ def rejection_counters(raw: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS)
 def date_rejection_reasons(raw: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -> DataFrame:
     """Rows per date column and reason (null, wrong_length, unparseable, valid) that occurs.
 
-    All counts come from one global aggregation over one scan; each row counts
-    once for each column.
+    Each row's reason is computed once per column in a projection, the columns
+    are unpivoted, and a hash aggregation with at most eight groups counts
+    them, combined inside every map task.  Each row counts once for each column.
     """
-    reasons = (D.REASON_NULL, D.REASON_WRONG_LENGTH, D.REASON_UNPARSEABLE, D.REASON_VALID)
-    aggs = []
-    for c in columns:
-        problem = D.date_problem(c)
-        for r in reasons:
-            aggs.append(F.count_if(problem == r).cast("long").alias(f"{c}|{r}"))
-    wide = raw.agg(*aggs)
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("reason"), F.col(f"`{c}|{r}`").alias("rows"))
-        for c in columns
-        for r in reasons
-    ]
-    return (
-        wide.select(F.explode(F.array(*pairs)).alias("p"))
-        .select("p.column_name", "p.reason", "p.rows")
-        .where(F.col("rows") > 0)
-    )
+    reasons = raw.select(*[D.date_problem(c).alias(c) for c in columns])
+    long = reasons.unpivot([], list(columns), "column_name", "reason")
+    return long.groupBy("column_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def unpivot_columns(

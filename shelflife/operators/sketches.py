@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife import schema as S
@@ -53,11 +53,19 @@ def approx_value_quantiles(
     """One row per quantile with a value taken from the data, rank error at most n / accuracy."""
     qs = list(quantiles)
     agg = df.agg(F.percentile_approx(column, qs, accuracy).alias("values"))
-    return agg.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values")))
-    ).select(
-        F.col("col.q").cast("double").alias("quantile"),
-        F.col("col.values").cast("double").alias("value"),
+    return agg.select(F.explode(_quantile_rows(qs)).alias("r")).select(
+        F.col("r.quantile").cast("double").alias("quantile"),
+        F.col("r.value").cast("double").alias("value"),
+    )
+
+
+def _quantile_rows(qs: Sequence[float]) -> Column:
+    """(quantile, value) pairs from a ``values`` array; NULL values when there was no input."""
+    return F.array(
+        *[
+            F.struct(F.lit(q).alias("quantile"), F.element_at("values", i + 1).alias("value"))
+            for i, q in enumerate(qs)
+        ]
     )
 
 
@@ -73,11 +81,10 @@ def approx_days_to_expiry_quantiles(
         .groupBy(S.FOOD_TYPE)
         .agg(F.percentile_approx(S.DAYS_TO_EXPIRY, qs, accuracy).alias("values"))
     )
-    zipped = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values"))
-    return grouped.select(S.FOOD_TYPE, F.explode(zipped).alias("z")).select(
+    return grouped.select(S.FOOD_TYPE, F.explode(_quantile_rows(qs)).alias("r")).select(
         S.FOOD_TYPE,
-        F.col("z.q").cast("double").alias("quantile"),
-        F.col("z.values").cast("int").alias("value"),
+        F.col("r.quantile").cast("double").alias("quantile"),
+        F.col("r.value").cast("int").alias("value"),
     )
 
 

@@ -97,3 +97,10 @@ def test_frequent_items_with_tiny_capacity_still_bounded(spark):
     assert set(got) == set(exact) == {"hot", "warm"}
     for v, n in exact.items():
         assert n - 20000 / 201 <= got[v] <= n
+
+
+def test_quantiles_of_no_values_are_null(spark):
+    empty = spark.createDataFrame([(None,)], f"{S.DOLLAR_VALUE} double")
+    rows = K.approx_value_quantiles(empty).collect()
+    assert [r.quantile for r in rows] == [0.01, 0.25, 0.5, 0.75, 0.99]
+    assert all(r.value is None for r in rows)

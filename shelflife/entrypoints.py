@@ -16,6 +16,7 @@ from shelflife import schema as S
 from shelflife.operators import classify as CL
 from shelflife.operators import cleaning as C
 from shelflife.operators import profiling as P
+from shelflife.operators import quality as Q
 from shelflife.operators import reports as R
 from shelflife.operators import sketches as K
 from shelflife.plans import dashboard as D
@@ -370,3 +371,18 @@ def product_family_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.predict_food_type(cleaned_items(spark, data_dir))
+
+
+# --- data quality --------------------------------------------------------------------
+
+
+def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.delivery_lag_by_file(L.landed_records(landing_listing(spark, data_dir)))
+
+
+def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.repeated_raw_rows(raw_items(spark, data_dir))
+
+
+def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.coordinate_quality(published_items(spark, data_dir))

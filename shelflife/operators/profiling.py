@@ -19,6 +19,7 @@ from shelflife.functions.labels import percent, share_label
 from shelflife.functions.text import title_case
 from shelflife.operators.cleaning import date_length_ok, unpivot_columns
 from shelflife.operators.ranking import top_k, with_positions
+from shelflife.session import checkpoint_root
 
 
 def table_profile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -78,8 +79,16 @@ def _column_totals(counts: DataFrame) -> DataFrame:
 
 
 def _with_column_totals(counts: DataFrame) -> DataFrame:
-    # The totals hold one row per profiled column, so broadcasting them is bounded
-    # by the number of columns, not by the data.
+    """Per-value counts joined with their column's totals, reading the raw rows once.
+
+    The counts are checkpointed first: otherwise the totals branch, which needs
+    fewer columns, would plan a second scan and expansion of the raw rows.  The
+    checkpoint holds one row per distinct value, a fraction of the raw table.
+    The totals hold one row per profiled column, so broadcasting them is
+    bounded by the number of columns, not by the data.
+    """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     return counts.join(F.broadcast(_column_totals(counts)), "column_name")
 
 

@@ -4,7 +4,7 @@ The dashboard shows four things: the most wasted products, the share of
 items per food type, when items are thrown out relative to their label date,
 and the average value of a wasted item.  All four come from one GROUPING SETS
 aggregation, so the table is scanned and shuffled once; each figure is then
-a small selection from the grouped rows.
+a small selection from the checkpointed grouped rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflife import schema as S
 from shelflife.functions.labels import percent, timing_bucket
 from shelflife.operators.ranking import top_k
+from shelflife.session import checkpoint_root
 
 FIGURE_TOP_PRODUCTS = "top_products"
 FIGURE_FOOD_TYPES = "food_type_share"
@@ -43,6 +44,11 @@ def reproduce_dashboard(df: DataFrame, k: int = 10) -> DataFrame:
             F.grouping_id().alias("gid"),
         )
     )
+    # Each figure needs different columns of the grouped rows, so without a
+    # checkpoint column pruning would give every figure its own scan.  The
+    # grouped rows are one per product plus a handful, far fewer than items.
+    checkpoint_root(df.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
     # grouping_id bits: food_detail (4), food_type (2), timing (1); a set bit means "not grouped".
     products = grouped.where((F.col("gid") == 3) & F.col(S.FOOD_DETAIL).isNotNull())
     top = top_k(products, [F.col("items").desc(), F.col(S.FOOD_DETAIL).asc()], k).select(

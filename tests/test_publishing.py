@@ -98,3 +98,44 @@ def test_upsert_keeps_the_newest_delivery_per_id(spark):
     assert got == sorted(
         [(1, "late"), (2, "member1"), (3, "keep"), (None, "nullid"), (None, "new-null")], key=repr
     )
+
+
+def test_upsert_on_the_delivered_files_matches_a_plain_merge(spark, scratch_dir):
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    folder = tables_dir("sf0.001")
+    listing = T.read_table(spark, folder, "landing_files")
+    target = T.read_table(spark, folder, "discarded_items")
+    source = []  # (order key, raw row)
+    for f in listing.select("path", "modification_time", "content").toLocalIterator():
+        blobs = []
+        if f.path.endswith(".csv"):
+            blobs = [(0, bytes(f.content))]
+        elif f.path.endswith(".zip"):
+            try:
+                with zipfile.ZipFile(io.BytesIO(bytes(f.content))) as z:
+                    if z.testzip() is None:
+                        blobs = [(i, z.read(m)) for i, m in enumerate(z.infolist()) if m.filename.endswith(".csv")]
+            except zipfile.BadZipFile:
+                blobs = []
+        for member, blob in blobs:
+            frame = pd.read_csv(io.BytesIO(blob), dtype=str, keep_default_na=False, na_values=[""])
+            frame = frame.reindex(columns=list(S.RAW_COLUMNS))
+            for c in S.NUMERIC_RAW_COLUMNS:
+                frame[c] = pd.to_numeric(frame[c], errors="coerce")
+            frame = frame.astype(object).where(frame.notna(), None)
+            for k, r in enumerate(frame.itertuples(index=False)):
+                row = tuple(int(v) if c == S.ID and v is not None else v for c, v in zip(S.RAW_COLUMNS, r))
+                source.append(((f.modification_time, f.path, member, k), row))
+    newest = {}
+    for key, row in source:
+        if row[0] is not None and (row[0] not in newest or key > newest[row[0]][0]):
+            newest[row[0]] = (key, row)
+    expected = [tuple(r) for r in target.collect() if r.id is None or r.id not in newest]
+    expected += [row for _, row in newest.values()]
+    expected += [row for _, row in source if row[0] is None]
+    merged = J.upsert_raw(spark, target, listing, os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "r"))
+    assert_same_rows(spark_rows(merged), expected)

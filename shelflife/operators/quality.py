@@ -52,11 +52,16 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     One row per non-NULL id with at least two rows: ``rows`` counts them and
     ``versions`` the distinct row contents among them; kind is
     'exact_repeat' when every row is identical and 'reused_id' otherwise.
-    Both steps are aggregations, combined map-side, so a hot id stays cheap.
+
+    Rows are compared by a SHA-256 digest of all their values (NULLs included,
+    as JSON), so the shuffle moves an id and a 64-character digest per row
+    rather than whole rows.  Both steps are aggregations combined map-side, so
+    a hot id stays cheap.
     """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}), 256)
     versions = (
         raw.where(F.col(S.ID).isNotNull())
-        .groupBy(*raw.columns)
+        .groupBy(S.ID, digest.alias("digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_id = versions.groupBy(S.ID).agg(

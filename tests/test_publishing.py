@@ -71,7 +71,8 @@ def test_republish_replaces_only_touched_days(spark, scratch_dir):
     assert_same_rows(spark_rows(result), expected)
 
 
-def test_upsert_keeps_the_newest_delivery_per_id(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_upsert_keeps_the_newest_delivery_per_id(spark, broadcast_limit):
     raw_cols = list(S.RAW_COLUMNS)
     schema = S.RAW_SCHEMA
 
@@ -93,7 +94,9 @@ def test_upsert_keeps_the_newest_delivery_per_id(spark):
         ],
         schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", " + lineage,
     )
-    merged = T.upsert_by_id(target, delivered)
+    merged = T.upsert_by_id(target, delivered, broadcast_ids_limit=broadcast_limit)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastExchange" in plan) == (broadcast_limit > 0) or broadcast_limit == 0
     got = sorted(((r.id, r.label_explanation) for r in merged.select(*raw_cols).collect()), key=repr)
     assert got == sorted(
         [(1, "late"), (2, "member1"), (3, "keep"), (None, "nullid"), (None, "new-null")], key=repr

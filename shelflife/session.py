@@ -17,7 +17,14 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set up for local sessions that lack one."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect client has no context; the server owns the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir on the Spark Connect server") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -53,15 +53,23 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     ``versions`` the distinct row contents among them; kind is
     'exact_repeat' when every row is identical and 'reused_id' otherwise.
 
-    Rows are compared by a SHA-256 digest of all their values (NULLs included,
-    as JSON), so the shuffle moves an id and a 64-character digest per row
-    rather than whole rows.  Both steps are aggregations combined map-side, so
-    a hot id stays cheap.
+    Rows are compared by a digest instead of all their values: two xxhash64
+    and one murmur3 hash over the values and their NULL pattern (160 bits), so
+    the shuffle moves about 30 bytes per row rather than whole rows.  A false
+    match would need two different rows of the same id to agree on all three
+    hashes.  Both steps are aggregations combined map-side, so a hot id stays
+    cheap.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}), 256)
+    cols = [F.col(c) for c in raw.columns]
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    digest = [
+        F.xxhash64(*cols, nulls).alias("d1"),
+        F.hash(*cols, nulls).alias("d2"),
+        F.xxhash64(*reversed(cols), nulls).alias("d3"),
+    ]
     versions = (
         raw.where(F.col(S.ID).isNotNull())
-        .groupBy(S.ID, digest.alias("digest"))
+        .groupBy(S.ID, *digest)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_id = versions.groupBy(S.ID).agg(

@@ -343,19 +343,19 @@ def stream_clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-daily")
     ST.daily_counts_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return ST.read_latest(spark, f"{root}/result", ST.DAILY_SCHEMA)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-top")
     ST.top_products_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
-    return spark.read.schema(ST.TOP_SCHEMA).parquet(f"{root}/result")
+    return ST.read_latest(spark, f"{root}/result", ST.TOP_SCHEMA)
 
 
 def stream_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-audit")
     ST.rejection_audit_stream(_raw_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return ST.read_latest(spark, f"{root}/result", ST.AUDIT_SCHEMA)
 
 
 # --- dashboard, product families and food-type prediction -----------------------------

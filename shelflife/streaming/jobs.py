@@ -4,8 +4,10 @@ Every job is a Structured Streaming query with its own checkpoint location,
 so it can be stopped at any point and restarted: the source offsets and any
 aggregation state are recovered from the checkpoint and each input file is
 processed exactly once.  Appends go to file sinks, whose commit log makes them
-exactly-once; running reports are rewritten whole from their state after
-every micro-batch, which makes a replayed batch harmless.
+exactly-once.  Running reports write their whole result after every
+micro-batch as a new version (``batch_id=N``); readers take the newest one
+with :func:`read_latest`, a failed write never damages an older version, and a
+replayed batch rewrites only its own.
 
 Nothing is dropped for lateness: the running reports are keyed by bounded
 dimensions (days and food types, products), so their state stays small
@@ -130,9 +132,51 @@ def clean_stream(
     return _run(writer.start(processed_uri), wait and available_now)
 
 
+VERSION = "batch_id"
+
+
+def _version_uri(result_uri: str, batch_id: int) -> str:
+    return f"{result_uri.rstrip('/')}/{VERSION}={batch_id}"
+
+
+def _versions(spark: SparkSession, result_uri: str) -> list[int]:
+    """Committed result versions under ``result_uri`` (folders batch_id=N with data)."""
+    try:
+        files = spark.read.parquet(result_uri).inputFiles()
+    except Exception:
+        return []
+    found = set()
+    for path in files:
+        for part in path.split("/"):
+            if part.startswith(f"{VERSION}="):
+                found.add(int(part.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_latest(
+    spark: SparkSession, result_uri: str, schema: T.StructType, before: int | None = None
+) -> DataFrame | None:
+    """The newest committed version of a running result (older than ``before`` if given).
+
+    With no version yet, the result is empty when ``before`` is not given and
+    None when it is (so a batch can tell "no earlier result" apart).
+    """
+    versions = [v for v in _versions(spark, result_uri) if before is None or v < before]
+    if not versions:
+        return None if before is not None else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version_uri(result_uri, versions[-1]))
+
+
 def _snapshot_writer(result_uri: str):
+    """Writes each micro-batch's whole result as its own version.
+
+    A version is never rewritten by a later batch, so a failure mid-write
+    leaves the previous version readable, and a replayed batch rewrites only
+    its own version with the same rows.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_uri)
+        batch.write.mode("overwrite").parquet(_version_uri(result_uri, batch_id))
 
     return write
 
@@ -176,6 +220,23 @@ def rejection_audit_stream(
     return _run(writer.start(), wait and available_now)
 
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField(S.DATE_COLLECTED, T.DateType()),
+        T.StructField(S.FOOD_TYPE, T.StringType()),
+        T.StructField("items", T.LongType()),
+        T.StructField("total_value", T.DoubleType()),
+    ]
+)
+
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("rows_in", T.LongType()),
+        T.StructField("rows_kept", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+    ]
+)
+
 TOP_SCHEMA = T.StructType(
     [
         T.StructField("position", T.IntegerType()),
@@ -196,10 +257,8 @@ def _top_products_writer(result_uri: str, k: int):
 
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        try:
-            previous = spark.read.schema(TOP_SCHEMA).parquet(result_uri).collect()
-        except Exception:
-            previous = []
+        stored = read_latest(spark, result_uri, TOP_SCHEMA, before=batch_id)
+        previous = stored.collect() if stored is not None else []
         prior = spark.createDataFrame(
             [(r[S.FOOD_DETAIL], r["items"]) for r in previous],
             f"{S.FOOD_DETAIL} string, items bigint",
@@ -212,7 +271,9 @@ def _top_products_writer(result_uri: str, k: int):
         )
         ranked = top_k(candidates, [F.col("items").desc(), F.col(S.FOOD_DETAIL).asc()], k)
         rows = ranked.select("position", S.FOOD_DETAIL, "items").collect()
-        spark.createDataFrame(rows, TOP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(result_uri)
+        spark.createDataFrame(rows, TOP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            _version_uri(result_uri, batch_id)
+        )
 
     return write
 

@@ -72,7 +72,7 @@ def test_daily_counts_stream_equals_batch(spark, scratch_dir):
         .groupBy(S.DATE_COLLECTED, S.FOOD_TYPE)
         .agg(F.count(F.lit(1)).alias("items"), F.sum(S.DOLLAR_VALUE).alias("total_value"))
     )
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(expected))
+    assert_same_rows(spark_rows(ST.read_latest(spark, out, ST.DAILY_SCHEMA)), spark_rows(expected))
 
 
 def test_top_products_stream_equals_batch(spark, scratch_dir):
@@ -83,7 +83,7 @@ def test_top_products_stream_equals_batch(spark, scratch_dir):
 
     _run_in_phases(scratch_dir, "discarded_items", start)
     expected = R.top_wasted_products(C.clean_items(_raw_batch(spark)))
-    got = spark.read.schema(ST.TOP_SCHEMA).parquet(out)
+    got = ST.read_latest(spark, out, ST.TOP_SCHEMA)
     assert_same_rows(spark_rows(got), spark_rows(expected.select("position", S.FOOD_DETAIL, "items")))
 
 
@@ -94,7 +94,8 @@ def test_rejection_audit_stream_equals_batch(spark, scratch_dir):
         ST.rejection_audit_stream(ST.read_raw_stream(spark, source, max_files_per_trigger=1), out, ckpt)
 
     _run_in_phases(scratch_dir, "discarded_items", start)
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(C.rejection_audit(_raw_batch(spark))))
+    got = ST.read_latest(spark, out, ST.AUDIT_SCHEMA)
+    assert_same_rows(spark_rows(got), spark_rows(C.rejection_audit(_raw_batch(spark))))
 
 
 def test_land_stream_lands_each_file_once(spark, scratch_dir):
@@ -118,3 +119,32 @@ def test_landing_folder_stream_reads_arriving_files(spark, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "ckpt")
     ST.land_stream(ST.read_landing_folder_stream(spark, landing), out, ckpt)
     assert_same_rows(spark_rows(T.read_raw(spark, out)), spark_rows(L.landed_rows(listing)))
+
+
+def test_top_products_survive_a_lost_result_write(spark, scratch_dir):
+    """A batch whose result write was lost is replayed from the previous version."""
+    import shutil
+
+    out, ckpt = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "ckpt")
+    chunks = _chunks("discarded_items")
+    source = os.path.join(scratch_dir, "source")
+    _deliver(chunks, source, range(CHUNKS))
+
+    def start():
+        ST.top_products_stream(ST.read_raw_stream(spark, source, max_files_per_trigger=1), out, ckpt)
+
+    start()
+    versions = sorted(d for d in os.listdir(out) if d.startswith("batch_id="))
+    last = versions[-1]
+    # Simulate a crash after the last batch wrote its result but before it committed:
+    # drop its result version and its commit entry, then restart.
+    shutil.rmtree(os.path.join(out, last))
+    batch = last.split("=")[1]
+    for name in (batch, f".{batch}.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    start()
+    expected = R.top_wasted_products(C.clean_items(_raw_batch(spark)))
+    got = ST.read_latest(spark, out, ST.TOP_SCHEMA)
+    assert_same_rows(spark_rows(got), spark_rows(expected.select("position", S.FOOD_DETAIL, "items")))

@@ -40,6 +40,7 @@ class LandingReport:
 
     rows_landed: int
     unreadable_archives: list[str] = field(default_factory=list)
+    skipped_files: list[str] = field(default_factory=list)
 
 
 def land_raw(listing: DataFrame, raw_uri: str, kinds: tuple[str, ...] = (L.KIND_ZIP, L.KIND_CSV)) -> LandingReport:
@@ -51,15 +52,25 @@ def land_raw(listing: DataFrame, raw_uri: str, kinds: tuple[str, ...] = (L.KIND_
     """
     if any(k not in (L.KIND_ZIP, L.KIND_CSV) for k in kinds):
         raise ValueError(f"unknown file kinds: {kinds}")
-    obs = Observation("landing")
-    decoded = L.decoded_files(listing, kinds).observe(
+    obs, files = Observation("landing"), Observation("landing_files")
+    # Paths are per-file metadata; the lists hold one entry per skipped or broken file.
+    observed = listing.observe(
+        files, F.array_sort(F.collect_set(F.when(~L.wanted_files(kinds), F.col("path")))).alias("skipped")
+    )
+    decoded = L.decoded_files(observed, kinds).observe(
         obs,
         F.count_if(L.is_record()).cast("long").alias("rows_landed"),
         F.array_sort(F.collect_set(F.when(~L.is_record(), F.col("path")))).alias("unreadable"),
     )
     T.write_raw(decoded.where(L.is_record()), raw_uri)
     metrics = obs.get
-    report = LandingReport(int(metrics["rows_landed"]), list(metrics["unreadable"] or []))
+    report = LandingReport(
+        int(metrics["rows_landed"]),
+        list(metrics["unreadable"] or []),
+        list(files.get["skipped"] or []),
+    )
+    for path in report.skipped_files:
+        log.warning("not a file of the kinds %s, skipped: %s", "/".join(kinds), path)
     for path in report.unreadable_archives:
         log.warning("archive cannot be opened, no rows landed from it: %s", path)
     return report

@@ -48,7 +48,7 @@ def cleaned_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows the profiling notebook looks at: those passing the trimmed date check."""
+    """Raw rows the categorical profiles look at: those passing the trimmed date check."""
     return C.filter_date_length_trimmed(raw_items(spark, data_dir))
 
 

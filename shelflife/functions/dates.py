@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Every character Python's str.strip() removes by default, i.e. the white space
-# the profiling notebook strips before measuring a date.  Derived from the rule
+# the raw-data profiles strip before measuring a date.  Derived from the rule
 # itself rather than listed, so it stays exact for every Unicode version.
 WHITESPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows and columns as that SQL in DuckDB."""
+"""Every job that has expected-result SQL returns the same rows and columns as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     folder = tables_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")

@@ -325,11 +325,13 @@ def product_family_ranking(df: DataFrame) -> DataFrame:
         )
     )
     ranked = with_positions(families, [F.col("items").desc(), F.col("family").asc()])
+    # The ranked families are checkpointed, so the total is a cheap scalar read.
+    total = ranked.agg(F.sum("items")).first()[0] or 0
     return ranked.select(
         "position",
         "family",
         "items",
-        percent("items", F.sum("items").over(_everything())).alias("pct"),
+        percent("items", F.lit(total)).alias("pct"),
         "products",
         "total_value",
     )

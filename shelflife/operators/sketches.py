@@ -14,11 +14,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife import schema as S
 from shelflife.operators.cleaning import unpivot_columns
+from shelflife.session import checkpoint_root
 from shelflife.workers import ship_package_code
 
 ship_package_code()
@@ -140,16 +141,20 @@ def frequent_items(
     summaries = df.select(column).mapInArrow(
         _misra_gries(column, capacity), "item string, est bigint, rows bigint"
     )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    # One row per item plus one row carrying the row total: the window runs over
-    # the merged summaries (at most capacity x tasks rows), never over the data.
-    n = F.col("n")
-    threshold = F.lit(share) * n - n / F.lit(capacity + 1)
-    return (
-        merged.withColumn("n", F.sum("rows").over(Window.partitionBy()))
-        .where(F.col("item").isNotNull() & (F.col("est") >= threshold) & (F.col("est") > 0))
-        .select(F.col("item").alias(column), F.col("est").alias("est_items"))
+    # One row per item still counted in some task, plus one (NULL item) holding
+    # the total row count; checkpointed so reading the total does not rerun the pass.
+    checkpoint_root(df.sparkSession)
+    merged = (
+        summaries.groupBy("item")
+        .agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
+        .checkpoint(eager=True)
     )
+    n = merged.where(F.col("item").isNull()).select("rows").first()
+    n = n[0] if n is not None else 0
+    threshold = share * n - n / (capacity + 1)
+    return merged.where(
+        F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold)) & (F.col("est") > 0)
+    ).select(F.col("item").alias(column), F.col("est").alias("est_items"))
 
 
 def approx_top_products(df: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:

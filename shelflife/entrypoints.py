@@ -385,4 +385,8 @@ def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.coordinate_quality(published_items(spark, data_dir))
+    return Q.coordinate_quality(raw_items(spark, data_dir))
+
+
+def dollar_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dollar_value_quality(raw_items(spark, data_dir))

@@ -5,10 +5,10 @@ classified AS (
     WHEN collection_lat = 0 OR collection_long = 0 THEN 'zero'
     WHEN sign(collection_lat) = -1 AND sign(collection_long) = 1 THEN 'swapped'
     ELSE 'ok' END AS status
-  FROM published_items
+  FROM discarded_items
 ),
 g AS (SELECT status, count(*) AS items FROM classified GROUP BY status),
-n AS (SELECT count(*) AS all_items FROM published_items)
+n AS (SELECT count(*) AS all_items FROM discarded_items)
 SELECT s.status, CAST(coalesce(g.items, 0) AS BIGINT) AS items,
   CAST(coalesce(g.items, 0) AS DOUBLE) / n.all_items * 100 AS pct
 FROM statuses s LEFT JOIN g USING (status), n

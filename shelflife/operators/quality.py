@@ -109,3 +109,32 @@ def coordinate_quality(df: DataFrame, lat_sign: int = 1, long_sign: int = -1) ->
     return wide.select("all_items", F.explode(rows).alias("r")).select(
         "r.status", "r.items", percent("r.items", "all_items").alias("pct")
     )
+
+
+VALUE_STATUSES = ("missing", "zero", "negative", "high", "ok")
+# A discarded grocery item worth more than this many dollars is worth a second look.
+HIGH_VALUE = 100.0
+
+
+def dollar_value_quality(df: DataFrame, high: float = HIGH_VALUE) -> DataFrame:
+    """Items per dollar-value status, with shares: missing, zero, negative, high or ok.
+
+    'high' is a value above ``high`` dollars.  Exactly five rows, from one
+    global aggregation combined map-side.
+    """
+    v = F.col(S.DOLLAR_VALUE)
+    status = (
+        F.when(v.isNull() | F.isnan(v), F.lit("missing"))
+        .when(v == 0, F.lit("zero"))
+        .when(v < 0, F.lit("negative"))
+        .when(v > F.lit(high), F.lit("high"))
+        .otherwise(F.lit("ok"))
+    )
+    wide = df.agg(
+        F.count(F.lit(1)).alias("all_items"),
+        *[F.count_if(status == s).cast("long").alias(s) for s in VALUE_STATUSES],
+    )
+    rows = F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("items")) for s in VALUE_STATUSES])
+    return wide.select("all_items", F.explode(rows).alias("r")).select(
+        "r.status", "r.items", percent("r.items", "all_items").alias("pct")
+    )

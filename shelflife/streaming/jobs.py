@@ -140,16 +140,18 @@ def _version_uri(result_uri: str, batch_id: int) -> str:
 
 
 def _versions(spark: SparkSession, result_uri: str) -> list[int]:
-    """Committed result versions under ``result_uri`` (folders batch_id=N with data)."""
-    try:
-        files = spark.read.parquet(result_uri).inputFiles()
-    except Exception:
+    """Committed result versions under ``result_uri``: folders batch_id=N holding _SUCCESS."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(result_uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
-    found = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith(f"{VERSION}="):
-                found.add(int(part.split("=", 1)[1]))
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{VERSION}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 

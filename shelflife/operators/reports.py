@@ -131,26 +131,36 @@ def expiry_timing(df: DataFrame, days: str = S.DAYS_TO_EXPIRY) -> DataFrame:
 
 
 def _timing_by(df: DataFrame, key: Column | str, name: str, days: str = S.DAYS_TO_EXPIRY) -> DataFrame:
+    """Timing buckets per key: one aggregation per key, then one row per non-empty bucket.
+
+    Every bucket's count and the key's total come from the same grouped row,
+    so shares need no window and the job shuffles once.
+    """
+    bucket = timing_bucket(days)
     keyed = df.withColumn(name, F.col(key) if isinstance(key, str) else key)
-    counts = (
+    per_key = (
         keyed.where(F.col(name).isNotNull())
-        .groupBy(name, timing_bucket(days).alias("timing"))
+        .groupBy(name)
         .agg(
-            F.count(F.lit(1)).alias("items"),
+            F.count(F.lit(1)).alias("key_items"),
             F.sum(days).alias("days_sum"),
             F.count(days).alias("days_n"),
+            *[F.count_if(bucket == b).cast("long").alias(b) for b in TIMING_BUCKETS],
         )
     )
-    # At most four rows per key leave the aggregation, so the per-key window is small.
-    per_key = Window.partitionBy(name)
-    return counts.select(
-        name,
-        "timing",
-        "items",
-        percent("items", F.sum("items").over(per_key)).alias("pct"),
-        F.try_divide(
-            F.sum("days_sum").over(per_key).cast("double"), F.sum("days_n").over(per_key)
-        ).alias("mean_days"),
+    buckets = F.array(
+        *[F.struct(F.lit(b).alias("timing"), F.col(b).alias("items")) for b in TIMING_BUCKETS]
+    )
+    return (
+        per_key.select(name, "key_items", "days_sum", "days_n", F.explode(buckets).alias("b"))
+        .where(F.col("b.items") > 0)
+        .select(
+            name,
+            F.col("b.timing").alias("timing"),
+            F.col("b.items").alias("items"),
+            percent("b.items", "key_items").alias("pct"),
+            F.try_divide(F.col("days_sum").cast("double"), F.col("days_n")).alias("mean_days"),
+        )
     )
 
 
@@ -277,61 +287,22 @@ def store_waste_ranking(df: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(published: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows per collection day on both sides of a load and their difference (cleaned - published)."""
-    pub = published.groupBy(S.DATE_COLLECTED).agg(F.count(F.lit(1)).alias("published_rows"))
-    cln = cleaned.groupBy(S.DATE_COLLECTED).agg(F.count(F.lit(1)).alias("cleaned_rows"))
-    joined = pub.join(cln, pub[S.DATE_COLLECTED].eqNullSafe(cln[S.DATE_COLLECTED]), "full")
+    """Rows per collection day on both sides of a load and their difference (cleaned - published).
+
+    Both sides group by the same pair of plain keys (the day, or a placeholder
+    when it is NULL, and whether it is NULL) and the full join uses that pair,
+    so the join reuses the aggregations' partitioning instead of shuffling again.
+    """
+    no_day = F.col(S.DATE_COLLECTED).isNull().alias("_no_day")
+    day = F.coalesce(F.col(S.DATE_COLLECTED), F.lit("1970-01-01").cast("date")).alias("_day")
+    pub = published.groupBy(no_day, day).agg(F.count(F.lit(1)).alias("published_rows"))
+    cln = cleaned.groupBy(no_day, day).agg(F.count(F.lit(1)).alias("cleaned_rows"))
+    joined = pub.join(cln, ["_no_day", "_day"], "full")
     p = F.coalesce(F.col("published_rows"), F.lit(0))
     c = F.coalesce(F.col("cleaned_rows"), F.lit(0))
     return joined.select(
-        F.coalesce(pub[S.DATE_COLLECTED], cln[S.DATE_COLLECTED]).alias(S.DATE_COLLECTED),
+        F.when(~F.col("_no_day"), F.col("_day")).alias(S.DATE_COLLECTED),
         p.alias("published_rows"),
         c.alias("cleaned_rows"),
         (c - p).alias("difference"),
     )
-
-
-def product_family(c: str = S.FOOD_DETAIL) -> Column:
-    """The product's family: the last word of its name, lower-cased and made singular.
-
-    Product names end in what the item is ("Greek Yogurt", "Vanilla Yogurts",
-    "Unsweetened 2% Milk"), so the last word groups all yogurts together and
-    all milks together.  Plurals fold with simple English rules: -ies -> -y,
-    -oes -> -o, -sses -> -ss, and a final -s is dropped unless the word ends
-    in -ss, -us or -is.
-    """
-    words = F.split(F.trim(F.lower(F.col(c))), r"\s+")
-    last = F.regexp_replace(F.element_at(words, -1), r"[^\p{L}\p{N}%]", "")
-    return (
-        F.when(last.rlike(r"^.{2,}ies$"), F.regexp_replace(last, r"ies$", "y"))
-        .when(last.rlike(r"^.{2,}oes$"), F.regexp_replace(last, r"oes$", "o"))
-        .when(last.rlike(r"sses$"), F.regexp_replace(last, r"sses$", "ss"))
-        .when(last.rlike(r"^.{2,}[^su]s$") & ~last.rlike(r"is$"), F.regexp_replace(last, r"s$", ""))
-        .otherwise(last)
-    )
-
-
-def product_family_ranking(df: DataFrame) -> DataFrame:
-    """Product families ranked by items wasted, with their products, share and dollar value."""
-    families = (
-        df.where(F.col(S.FOOD_DETAIL).isNotNull())
-        .withColumn("family", product_family())
-        .where(F.col("family").isNotNull() & (F.length("family") > 0))
-        .groupBy("family")
-        .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.count_distinct(S.FOOD_DETAIL).alias("products"),
-            F.sum(S.DOLLAR_VALUE).alias("total_value"),
-        )
-    )
-    ranked = with_positions(families, [F.col("items").desc(), F.col("family").asc()])
-    # The ranked families are checkpointed, so the total is a cheap scalar read.
-    total = ranked.agg(F.sum("items")).first()[0] or 0
-    return ranked.select(
-        "position",
-        "family",
-        "items",
-        percent("items", F.lit(total)).alias("pct"),
-        "products",
-        "total_value",
-    )

@@ -158,19 +158,20 @@ def case_variants(df: DataFrame, column: str = S.FOOD_DETAIL) -> DataFrame:
 
     One row per title-cased value with at least two distinct raw spellings:
     the number of spellings, the spellings in code-point order and the rows.
+    One aggregation keyed by the title-cased value; each group's set holds
+    only its distinct spellings, so a product with many rows costs no more.
     """
-    spellings = (
+    merged = (
         df.where(F.col(column).isNotNull())
-        .groupBy(title_case(column).alias("merged"), F.col(column).alias("raw"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        spellings.groupBy("merged")
+        .groupBy(title_case(column).alias("merged"))
         .agg(
-            F.count(F.lit(1)).cast("int").alias("spellings"),
-            F.sort_array(F.collect_list("raw")).alias("raw_values"),
-            F.sum("n").alias("rows"),
+            F.array_sort(F.collect_set(column)).alias("raw_values"),
+            F.count(F.lit(1)).alias("rows"),
         )
-        .where(F.col("spellings") >= 2)
-        .select(F.col("merged").alias(column), "spellings", "raw_values", "rows")
     )
+    return merged.select(
+        F.col("merged").alias(column),
+        F.size("raw_values").cast("int").alias("spellings"),
+        "raw_values",
+        "rows",
+    ).where(F.col("spellings") >= 2)

@@ -306,3 +306,49 @@ def reconcile_counts(published: DataFrame, cleaned: DataFrame) -> DataFrame:
         c.alias("cleaned_rows"),
         (c - p).alias("difference"),
     )
+
+
+def product_family(c: str = S.FOOD_DETAIL) -> Column:
+    """The product's family: the last word of its name, lower-cased and made singular.
+
+    Product names end in what the item is ("Greek Yogurt", "Vanilla Yogurts",
+    "Unsweetened 2% Milk"), so the last word groups all yogurts together and
+    all milks together.  Plurals fold with simple English rules: -ies -> -y,
+    -oes -> -o, -sses -> -ss, and a final -s is dropped unless the word ends
+    in -ss, -us or -is.
+    """
+    words = F.split(F.trim(F.lower(F.col(c))), r"\s+")
+    last = F.regexp_replace(F.element_at(words, -1), r"[^\p{L}\p{N}%]", "")
+    return (
+        F.when(last.rlike(r"^.{2,}ies$"), F.regexp_replace(last, r"ies$", "y"))
+        .when(last.rlike(r"^.{2,}oes$"), F.regexp_replace(last, r"oes$", "o"))
+        .when(last.rlike(r"sses$"), F.regexp_replace(last, r"sses$", "ss"))
+        .when(last.rlike(r"^.{2,}[^su]s$") & ~last.rlike(r"is$"), F.regexp_replace(last, r"s$", ""))
+        .otherwise(last)
+    )
+
+
+def product_family_ranking(df: DataFrame) -> DataFrame:
+    """Product families ranked by items wasted, with their products, share and dollar value."""
+    families = (
+        df.where(F.col(S.FOOD_DETAIL).isNotNull())
+        .withColumn("family", product_family())
+        .where(F.col("family").isNotNull() & (F.length("family") > 0))
+        .groupBy("family")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_distinct(S.FOOD_DETAIL).alias("products"),
+            F.sum(S.DOLLAR_VALUE).alias("total_value"),
+        )
+    )
+    ranked = with_positions(families, [F.col("items").desc(), F.col("family").asc()])
+    # The ranked families are checkpointed, so the total is a cheap scalar read.
+    total = ranked.agg(F.sum("items")).first()[0] or 0
+    return ranked.select(
+        "position",
+        "family",
+        "items",
+        percent("items", F.lit(total)).alias("pct"),
+        "products",
+        "total_value",
+    )

@@ -28,6 +28,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the job and prints or writes its result."""
     parser = argparse.ArgumentParser(prog="python -m shelflife", description=__doc__)
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="job name")
     parser.add_argument("data_dir", help="folder holding the landed tables")

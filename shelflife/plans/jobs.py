@@ -31,6 +31,7 @@ class RejectionReport:
 
     @property
     def rows_rejected(self) -> int:
+        """Rows the date check removed."""
         return self.rows_in - self.rows_kept
 
 
@@ -132,6 +133,7 @@ class Layout:
 
     @classmethod
     def under(cls, root: str, table: str) -> Layout:
+        """The usual zone folders (raw, processed, warehouse/<table>) under one root."""
         root = root.rstrip("/")
         return cls(f"{root}/raw", f"{root}/processed", table, f"{root}/warehouse/{table}")
 

@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame operators: cleaning, profiling, reports, rankings, sketches,
+data quality and food-type prediction."""

@@ -1,0 +1 @@
+"""Restartable Structured Streaming versions of landing, cleaning and the running reports."""

@@ -30,9 +30,17 @@ _OFFSET = "__offset"
 
 
 def _range_partitions(df: DataFrame) -> int:
+    """As many range partitions as the session shuffles into, and at least one per core."""
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        configured = 200
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = 1
+    return max(configured, cores)
 
 
 def with_positions(

@@ -50,3 +50,15 @@ def test_aggregations_combine_before_the_shuffle(spark):
     for name in ("waste_by_retailer_type", "daily_collected_counts", "mean_days_to_expiry_by_product"):
         plan = _plan(getattr(entrypoints, name)(spark, folder))
         assert "partial_" in plan, name
+
+
+def test_cleaning_job_counts_rejections_on_its_single_scan(spark):
+    from pyspark.sql import Observation
+
+    from shelflife.operators import cleaning as C
+    from shelflife.sources import tables as T
+
+    raw = T.read_table(spark, tables_dir("sf0.001"), "discarded_items")
+    observed = raw.observe(Observation("check"), *C.rejection_counters(raw))
+    plan = _plan(C.clean_items(observed))
+    assert "CollectMetrics" in plan and _scans(plan) == 1 and "Exchange" not in plan

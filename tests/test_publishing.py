@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import uuid
+import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,11 +107,6 @@ def test_upsert_keeps_the_newest_delivery_per_id(spark, broadcast_limit):
 
 
 def test_upsert_on_the_delivered_files_matches_a_plain_merge(spark, scratch_dir):
-    import io
-    import zipfile
-
-    import pandas as pd
-
     folder = tables_dir("sf0.001")
     listing = T.read_table(spark, folder, "landing_files")
     target = T.read_table(spark, folder, "discarded_items")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -123,8 +124,6 @@ def test_landing_folder_stream_reads_arriving_files(spark, scratch_dir):
 
 def test_top_products_survive_a_lost_result_write(spark, scratch_dir):
     """A batch whose result write was lost is replayed from the previous version."""
-    import shutil
-
     out, ckpt = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "ckpt")
     chunks = _chunks("discarded_items")
     source = os.path.join(scratch_dir, "source")

@@ -43,6 +43,26 @@ def _range_partitions(df: DataFrame) -> int:
     return max(configured, cores)
 
 
+def sorted_and_numbered(
+    df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows range-partitioned and sorted by (group, order), tagged with task and sequence numbers.
+
+    Range boundaries come from a sample of the sort keys, so a group holding
+    most rows is cut across many partitions.  The result is checkpointed, so
+    its partitions and numbers never change between uses.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
+    return (
+        df.repartitionByRange(_range_partitions(df), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_SEQ, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -56,15 +76,7 @@ def with_positions(
     The sorted, numbered rows are checkpointed under the session's checkpoint
     directory so both uses of them see the same partitions.
     """
-    checkpoint_root(df.sparkSession)
-    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    numbered = (
-        df.repartitionByRange(_range_partitions(df), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    numbered = sorted_and_numbered(df, order, partition_by)
     groups = [f"__g{i}" for i in range(len(partition_by))]
     per_task = numbered.groupBy(_PART, *[F.col(c).alias(g) for c, g in zip(partition_by, groups)]).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)

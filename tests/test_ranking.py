@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelflife.operators.ranking import top_k, top_k_per_group, with_positions
+from shelflife.operators.ranking import sorted_and_numbered, top_k, top_k_per_group, with_positions
 
 
 def _skewed(spark):
@@ -44,3 +44,10 @@ def test_top_k_per_group(spark):
         for r in df.withColumn("p", F.row_number().over(w)).where("p <= 3").collect()
     }
     assert got == want
+
+
+def test_a_hot_group_is_split_over_many_tasks(spark):
+    df = _skewed(spark)  # the "hot" group holds 3000 of 3420 rows
+    numbered = sorted_and_numbered(df, [F.col("n").desc(), F.col("v").asc()], ["g"])
+    tasks = {r[0] for r in numbered.where(F.col("g") == "hot").select("__part").distinct().collect()}
+    assert len(tasks) >= 4

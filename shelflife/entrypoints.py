@@ -448,6 +448,11 @@ def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.delivery_lag_by_file(L.landed_records(landing_listing(spark, data_dir)))
 
 
+def late_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection day, delivered rows that arrived more than 30 days late: days to reopen."""
+    return Q.late_rows_by_day(L.landed_records(landing_listing(spark, data_dir)))
+
+
 def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on several raw rows: exact re-deliveries versus ids reused by other items."""
     return Q.repeated_raw_rows(raw_items(spark, data_dir))

@@ -46,6 +46,27 @@ def delivery_lag_by_file(records: DataFrame, late_after_days: int = LATE_AFTER_D
     )
 
 
+def late_rows_by_day(records: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per collection day: rows delivered for it, rows that arrived late, and the largest lag.
+
+    ``records`` are landed rows with lineage (the file's modification_time).
+    A row is late when its file arrived more than ``late_after_days`` days
+    after its collection day; rows without a readable collection day are left
+    out.  The days with late rows are the ones a partial republish reopens.
+    """
+    collected = parse_iso_date(S.DATE_COLLECTED)
+    lag = F.datediff(F.to_date("modification_time"), collected)
+    return (
+        records.where(collected.isNotNull())
+        .groupBy(collected.alias(S.DATE_COLLECTED))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(lag > late_after_days).cast("long").alias("late_rows"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     """Ids that occur on more than one raw row: exact repeats versus ids reused by other items.
 

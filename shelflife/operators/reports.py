@@ -330,16 +330,19 @@ def product_family(c: str = S.FOOD_DETAIL) -> Column:
 
 def product_family_ranking(df: DataFrame) -> DataFrame:
     """Product families ranked by items wasted, with their products, share and dollar value."""
-    families = (
+    # Two plain aggregation levels (per product, then per family) count the
+    # distinct products without expanding every row for a distinct aggregate.
+    per_product = (
         df.where(F.col(S.FOOD_DETAIL).isNotNull())
         .withColumn("family", product_family())
         .where(F.col("family").isNotNull() & (F.length("family") > 0))
-        .groupBy("family")
-        .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.count_distinct(S.FOOD_DETAIL).alias("products"),
-            F.sum(S.DOLLAR_VALUE).alias("total_value"),
-        )
+        .groupBy("family", S.FOOD_DETAIL)
+        .agg(F.count(F.lit(1)).alias("items"), F.sum(S.DOLLAR_VALUE).alias("total_value"))
+    )
+    families = per_product.groupBy("family").agg(
+        F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("products"),
+        F.sum("total_value").alias("total_value"),
     )
     ranked = with_positions(families, [F.col("items").desc(), F.col("family").asc()])
     # The ranked families are checkpointed, so the total is a cheap scalar read.

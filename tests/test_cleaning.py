@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelflife import schema as S
+from shelflife.functions.dates import has_ten_chars, parse_iso_date
 from shelflife.functions.labels import share_label
 from shelflife.operators import cleaning as C
 from shelflife.operators import profiling as P
@@ -156,3 +159,32 @@ def test_cleaning_scan_prunes_dropped_columns(spark, tmp_path):
     plan = C.clean_items(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     read_schema = plan[plan.index("ReadSchema"):]
     assert "image_id" not in read_schema and "label_explanation" not in read_schema
+
+
+def _python_parse(text):
+    """The date rule in plain Python: exactly dddd-dd-dd naming a real day, else None."""
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_date_parsing_agrees_with_a_plain_rule_on_generated_values(spark):
+    rng = random.Random(7)
+    values = []
+    for _ in range(3000):
+        y, m, d = rng.randint(1, 9999), rng.randint(0, 13), rng.randint(0, 32)
+        base = f"{y:04d}-{m:02d}-{d:02d}"
+        # Made-up variants: padding, tabs, other separators, unpadded parts, truncation.
+        variant = rng.choice(
+            [base, " " + base, base + "\t", base.replace("-", "/"), f"{y}-{m}-{d}", base[:7], base[:9] + "x"]
+        )
+        values.append((variant,))
+    values += [(None,), ("",), ("2024-02-29",), ("2023-02-29",), ("２０２４-01-01",)]
+    df = spark.createDataFrame(values, "v string")
+    got = df.select("v", parse_iso_date("v").alias("d"), has_ten_chars("v").alias("ten")).collect()
+    for r in got:
+        assert r.d == _python_parse(r.v), r.v
+        assert r.ten == (r.v is not None and len(r.v) == 10), r.v

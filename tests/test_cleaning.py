@@ -188,3 +188,15 @@ def test_date_parsing_agrees_with_a_plain_rule_on_generated_values(spark):
     for r in got:
         assert r.d == _python_parse(r.v), r.v
         assert r.ten == (r.v is not None and len(r.v) == 10), r.v
+
+
+def test_title_case_agrees_with_a_plain_rule_on_generated_values(spark):
+    rng = random.Random(11)
+    # Made-up product words mixing case, accents, hyphens, apostrophes and digits.
+    pieces = ["greek", "YOGURT", "crème", "FRAÎCHE", "ready-to-eat", "baker's", "2%", "jalapeño", "bbq", "", "ÉCLAIR"]
+    values = [(" ".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))),) for _ in range(2000)]
+    df = spark.createDataFrame(values + [(None,)], "v string")
+    got = C.title_case_columns(df.withColumn("raw", F.col("v")), ["v"]).collect()
+    for r in got:
+        expected = None if r.raw is None else " ".join(w[:1].upper() + w[1:].lower() for w in r.raw.split(" "))
+        assert r.v == expected, r.raw

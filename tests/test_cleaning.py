@@ -200,3 +200,13 @@ def test_title_case_agrees_with_a_plain_rule_on_generated_values(spark):
     for r in got:
         expected = None if r.raw is None else " ".join(w[:1].upper() + w[1:].lower() for w in r.raw.split(" "))
         assert r.v == expected, r.raw
+
+
+def test_share_labels_round_like_python_formatting(spark):
+    rng = random.Random(5)
+    pairs = [(n, t) for t in (8, 16, 40, 200, 1000, 3) for n in range(0, t + 1)]
+    pairs += [(rng.randint(0, 10**6), 10**6) for _ in range(500)]
+    df = spark.createDataFrame(pairs, "n long, t long")
+    rows = df.select("n", "t", share_label("n", F.col("n") / F.col("t") * 100).alias("label")).collect()
+    for r in rows:
+        assert r.label == f"{r.n} ({r.n / r.t * 100:.0f}%)", (r.n, r.t)

@@ -54,7 +54,8 @@ def land_raw(listing: DataFrame, raw_uri: str, kinds: tuple[str, ...] = (L.KIND_
     if any(k not in (L.KIND_ZIP, L.KIND_CSV) for k in kinds):
         raise ValueError(f"unknown file kinds: {kinds}")
     obs, files = Observation("landing"), Observation("landing_files")
-    # Paths are per-file metadata; the lists hold one entry per skipped or broken file.
+    # The lists hold one path per skipped or broken file: metadata bounded by the
+    # file listing that Spark's driver already holds to plan the scan.
     observed = listing.observe(
         files, F.array_sort(F.collect_set(F.when(~L.wanted_files(kinds), F.col("path")))).alias("skipped")
     )

@@ -37,7 +37,7 @@ class RejectionReport:
 
 @dataclass(frozen=True)
 class LandingReport:
-    """What a landing run stored, and which archives it could not open."""
+    """What a landing run stored, which archives it could not open and which files it skipped."""
 
     rows_landed: int
     unreadable_archives: list[str] = field(default_factory=list)

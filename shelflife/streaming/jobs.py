@@ -1,9 +1,12 @@
 """Continuous versions of the landing and cleaning jobs, and running reports.
 
-Every job is a Structured Streaming query with its own checkpoint location,
-so it can be stopped at any point and restarted: the source offsets and any
-aggregation state are recovered from the checkpoint and each input file is
-processed exactly once.  Appends go to file sinks, whose commit log makes them
+Every job is a Structured Streaming query with its own checkpoint location.
+By default it runs once over everything available (``availableNow``) and
+returns when done; with ``available_now=False`` it keeps running, every
+``processing_time`` (e.g. ``"5 minutes"``) if given, and returns the running
+query.  Either way it can be stopped at any point and restarted: the source
+offsets and any aggregation state are recovered from the checkpoint and each
+input file is processed exactly once.  Appends go to file sinks, whose commit log makes them
 exactly-once.  Running reports write their whole result after every
 micro-batch as a new version (``batch_id=N``); readers take the newest one
 with :func:`read_latest`, a failed write never damages an older version, and a
@@ -92,6 +95,15 @@ def read_landing_folder_stream(
     )
 
 
+def _triggered(writer, available_now: bool, processing_time: str | None):
+    """Run once over everything available, or continuously (every ``processing_time`` if given)."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -101,7 +113,12 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def land_stream(
-    listing: DataFrame, raw_uri: str, checkpoint_uri: str, available_now: bool = True, wait: bool = True
+    listing: DataFrame,
+    raw_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    wait: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Lands each arriving file once: its CSV rows are appended to the raw folder.
 
@@ -114,12 +131,17 @@ def land_stream(
         .option("checkpointLocation", checkpoint_uri)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now, processing_time)
     return _run(writer.start(raw_uri), wait and available_now)
 
 
 def clean_stream(
-    raw: DataFrame, processed_uri: str, checkpoint_uri: str, available_now: bool = True, wait: bool = True
+    raw: DataFrame,
+    processed_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    wait: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Cleans raw rows as they land and appends them to the processed folder, exactly once."""
     writer = (
@@ -128,7 +150,7 @@ def clean_stream(
         .option("checkpointLocation", checkpoint_uri)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now, processing_time)
     return _run(writer.start(processed_uri), wait and available_now)
 
 
@@ -184,7 +206,12 @@ def _snapshot_writer(result_uri: str):
 
 
 def daily_counts_stream(
-    raw: DataFrame, result_uri: str, checkpoint_uri: str, available_now: bool = True, wait: bool = True
+    raw: DataFrame,
+    result_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    wait: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running items and dollar totals per collection day and food type over cleaned rows.
 
@@ -201,12 +228,17 @@ def daily_counts_stream(
         .option("checkpointLocation", checkpoint_uri)
         .foreachBatch(_snapshot_writer(result_uri))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now, processing_time)
     return _run(writer.start(), wait and available_now)
 
 
 def rejection_audit_stream(
-    raw: DataFrame, result_uri: str, checkpoint_uri: str, available_now: bool = True, wait: bool = True
+    raw: DataFrame,
+    result_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    wait: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running rows in, kept and rejected by the date check, rewritten after every batch."""
     keep = C.date_length_ok(raw)
@@ -218,7 +250,7 @@ def rejection_audit_stream(
         .option("checkpointLocation", checkpoint_uri)
         .foreachBatch(_snapshot_writer(result_uri))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now, processing_time)
     return _run(writer.start(), wait and available_now)
 
 
@@ -287,6 +319,7 @@ def top_products_stream(
     k: int = 10,
     available_now: bool = True,
     wait: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keeps the ``k`` most wasted products (cleaned, title-cased) current as rows stream in."""
     counts = (
@@ -300,5 +333,5 @@ def top_products_stream(
         .option("checkpointLocation", checkpoint_uri)
         .foreachBatch(_top_products_writer(result_uri, k))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now, processing_time)
     return _run(writer.start(), wait and available_now)

@@ -147,3 +147,21 @@ def test_top_products_survive_a_lost_result_write(spark, scratch_dir):
     expected = R.top_wasted_products(C.clean_items(_raw_batch(spark)))
     got = ST.read_latest(spark, out, ST.TOP_SCHEMA)
     assert_same_rows(spark_rows(got), spark_rows(expected.select("position", S.FOOD_DETAIL, "items")))
+
+
+def test_a_continuous_stream_picks_up_files_as_they_arrive(spark, scratch_dir):
+    chunks = _chunks("discarded_items")
+    source = os.path.join(scratch_dir, "source")
+    _deliver(chunks, source, [0])
+    out, ckpt = os.path.join(scratch_dir, "processed"), os.path.join(scratch_dir, "ckpt")
+    query = ST.clean_stream(
+        ST.read_raw_stream(spark, source), out, ckpt, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _deliver(chunks, source, range(1, CHUNKS))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(out).select(*S.PROCESSED_COLUMNS)
+    assert_same_rows(spark_rows(got), spark_rows(C.clean_items(_raw_batch(spark))))

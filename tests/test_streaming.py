@@ -165,3 +165,18 @@ def test_a_continuous_stream_picks_up_files_as_they_arrive(spark, scratch_dir):
         query.stop()
     got = spark.read.parquet(out).select(*S.PROCESSED_COLUMNS)
     assert_same_rows(spark_rows(got), spark_rows(C.clean_items(_raw_batch(spark))))
+
+
+def test_landing_stream_feeds_the_cleaning_stream(spark, scratch_dir):
+    listing_chunks = _chunks("landing_files")
+    landing = os.path.join(scratch_dir, "landing")
+    raw_out, processed = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "processed")
+    land_ckpt, clean_ckpt = os.path.join(scratch_dir, "ck1"), os.path.join(scratch_dir, "ck2")
+    for part in (range(CHUNKS // 2), range(CHUNKS // 2, CHUNKS)):
+        _deliver(listing_chunks, landing, part)
+        ST.land_stream(ST.read_listing_stream(spark, landing), raw_out, land_ckpt)
+        ST.clean_stream(ST.read_raw_stream(spark, raw_out), processed, clean_ckpt)
+    listing = T.read_table(spark, tables_dir("sf0.001"), "landing_files")
+    expected = C.clean_items(L.landed_rows(listing))
+    got = spark.read.parquet(processed).select(*S.PROCESSED_COLUMNS)
+    assert_same_rows(spark_rows(got), spark_rows(expected))

@@ -80,6 +80,8 @@ def publish_partitioned(spark: SparkSession, source: DataFrame, table: str, loca
     (
         _day_layout(source)
         .write.mode("overwrite")
+        # Replace every day, even where the session defaults to dynamic overwrite.
+        .option("partitionOverwriteMode", "static")
         .partitionBy(S.DATE_COLLECTED)
         .option("path", location)
         .saveAsTable(table)

@@ -140,3 +140,18 @@ def test_upsert_on_the_delivered_files_matches_a_plain_merge(spark, scratch_dir)
     expected += [row for _, row in source if row[0] is None]
     merged = J.upsert_raw(spark, target, listing, os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "r"))
     assert_same_rows(spark_rows(merged), expected)
+
+
+def test_publish_replaces_every_day_even_under_dynamic_overwrite(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    current = T.read_table(spark, folder, "published_items")
+    table, location = _name(), os.path.join(scratch_dir, "wh")
+    T.publish_partitioned(spark, current, table, location)
+    march = current.where(F.month(S.DATE_COLLECTED) == 3)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        result = T.publish_partitioned(spark, march, table, location)
+        assert_same_rows(spark_rows(result), spark_rows(march.select(*S.PROCESSED_COLUMNS)))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)

@@ -83,3 +83,20 @@ def test_positions_are_dense_and_start_at_one(spark, odd_dir):
     for r in P.category_counts(rows).select("column_name", "position").collect():
         by_column.setdefault(r.column_name, []).append(r.position)
     assert by_column and all(sorted(p) == list(range(1, len(p) + 1)) for p in by_column.values())
+
+
+@pytest.mark.parametrize("name", ["clean_items", "delivery_lag_by_file", "expiry_timing_by_month", "late_rows_by_day"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    folder = tables_dir("sf0.001")
+    job = getattr(entrypoints, name)
+    utc = _with_conf(spark, "spark.sql.session.timeZone", "UTC", lambda: job(spark, folder))
+    east = _with_conf(spark, "spark.sql.session.timeZone", "Asia/Tokyo", lambda: job(spark, folder))
+    assert_same_rows(utc, east)
+
+
+@pytest.mark.parametrize("name", ["parse_dates", "conform_schema", "malformed_date_values"])
+def test_results_do_not_depend_on_the_date_parser_policy(spark, odd_dir, name):
+    job = getattr(entrypoints, name)
+    legacy = _with_conf(spark, "spark.sql.legacy.timeParserPolicy", "LEGACY", lambda: job(spark, odd_dir))
+    corrected = _with_conf(spark, "spark.sql.legacy.timeParserPolicy", "CORRECTED", lambda: job(spark, odd_dir))
+    assert_same_rows(legacy, corrected)

@@ -84,4 +84,9 @@ def reproduce_dashboard(df: DataFrame, k: int = 10) -> DataFrame:
         F.try_divide("total_value", "valued_items").alias("value"),
         F.lit(None).cast("int").alias("position"),
     )
+    if headline.isEmpty():
+        # An empty table yields no grand-total group; the headline still reads 0 items.
+        headline = df.sparkSession.createDataFrame(
+            [(FIGURE_AVERAGE_VALUE, "all items", 0, None, None, None)], headline.schema
+        )
     return top.unionByName(food_types).unionByName(timing).unionByName(headline)

@@ -61,3 +61,9 @@ def test_family_ranking_covers_all_named_rows(spark):
     pub = T.read_table(spark, tables_dir("sf0.01"), "published_items")
     total = R.product_family_ranking(pub).agg(F.sum("items")).first()[0]
     assert total == pub.where(F.col(S.FOOD_DETAIL).isNotNull() & (F.trim(S.FOOD_DETAIL) != "")).count()
+
+
+def test_dashboard_of_an_empty_table_still_has_its_headline(spark):
+    empty = T.read_table(spark, tables_dir("sf0.001"), "published_items").limit(0)
+    rows = D.reproduce_dashboard(empty).collect()
+    assert [(r.figure, r.items, r.value) for r in rows] == [(D.FIGURE_AVERAGE_VALUE, 0, None)]

@@ -161,20 +161,29 @@ def _version_uri(result_uri: str, batch_id: int) -> str:
     return f"{result_uri.rstrip('/')}/{VERSION}={batch_id}"
 
 
-def _versions(spark: SparkSession, result_uri: str) -> list[int]:
-    """Committed result versions under ``result_uri``: folders batch_id=N holding _SUCCESS."""
+def _latest_version(spark: SparkSession, result_uri: str, before: int | None) -> int | None:
+    """The newest committed version under ``result_uri`` (older than ``before`` if given).
+
+    Versions are folders batch_id=N; one counts as committed once it holds
+    _SUCCESS.  Folders are checked newest first, so finding the latest costs one
+    listing and usually one more lookup.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(result_uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    found = []
+        return None
+    candidates = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{VERSION}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+            version = int(name.split("=", 1)[1])
+            if before is None or version < before:
+                candidates.append((version, status.getPath()))
+    for version, folder in sorted(candidates, key=lambda c: c[0], reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return version
+    return None
 
 
 def read_latest(
@@ -185,10 +194,10 @@ def read_latest(
     With no version yet, the result is empty when ``before`` is not given and
     None when it is (so a batch can tell "no earlier result" apart).
     """
-    versions = [v for v in _versions(spark, result_uri) if before is None or v < before]
-    if not versions:
+    version = _latest_version(spark, result_uri, before)
+    if version is None:
         return None if before is not None else spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_uri(result_uri, versions[-1]))
+    return spark.read.schema(schema).parquet(_version_uri(result_uri, version))
 
 
 def _snapshot_writer(result_uri: str):

@@ -17,6 +17,7 @@ import functools
 import math
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,7 @@ GROUP_PIECES = 25_000
 
 # Where white space meets a space, cutting the text there could change its tokens.
 _UNSAFE = re.compile(r"\s \s|\s $")
+_MARKS = ".,;:!?"
 
 
 class CachedTokenizer:
@@ -43,7 +45,7 @@ class CachedTokenizer:
     with longer runs of white space around spaces are encoded in one piece.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -54,22 +56,36 @@ class CachedTokenizer:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of ``text``."""
         if _UNSAFE.search(text):
             return self._encode([text])[0]
         first, *rest = text.split(" ")
-        missing = [w for w in set(rest) if w not in self._words]
+        missing = set(rest).difference(self._words)
         if missing:
             if len(self._words) + len(missing) > self._max_words:
                 self._words.clear()
-                missing = list(set(rest))
-            self._words.update(zip(missing, self._encode([" " + w for w in missing]), strict=True))
+                missing = set(rest)
+            self._learn(missing)
         head = self._encode([first])[0] if first else b""
         return head + b"".join(map(self._words.__getitem__, rest))
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; a closing mark is a token of its own after a letter or digit."""
+        closed = {}
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                closed[word] = stem
+        new = list((words - closed.keys()).union(closed.values()).difference(self._words))
+        self._words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        marks = list({word[len(stem) :] for word, stem in closed.items()})
+        tails = dict(zip(marks, self._encode(marks), strict=True))
+        for word, stem in closed.items():
+            self._words[word] = self._words[stem] + tails[word[len(stem) :]]
+
 
 @functools.cache
 def _tokenizer(path: str) -> CachedTokenizer:
@@ -129,28 +145,37 @@ def best_fit(
     cap, w = np.asarray(capacities, float), np.asarray(weights, float)
     bins = np.zeros(len(lengths), dtype="int64")
     offsets = np.zeros(len(lengths), dtype="int64")
-    left = np.empty((1024, 3))
-    names = np.empty(1024, dtype="int64")
-    n_open = n_bins = 0
-    smallest = lengths.min() if len(lengths) else 0
-    for i in np.argsort(-lengths, kind="stable"):
-        size = lengths[i]
-        need = np.array([size / cap[0], 1 / cap[1], size * size / cap[2]])
-        after = left[:n_open] - need
-        fits = (after >= -1e-12).all(axis=1)
-        if fits.any():
-            score = (after * after) @ w if rule == "norm" else left[:n_open] @ (w * need)
-            at = int(np.argmin(np.where(fits, score, np.inf)))
-        else:
-            if n_open == len(left):
-                left, names = np.resize(left, (2 * n_open, 3)), np.resize(names, 2 * n_open)
-            at, n_open, n_bins = n_open, n_open + 1, n_bins + 1
-            left[at], names[at] = 1.0, n_bins - 1
-        bins[i], offsets[i] = names[at], round((1 - left[at, 0]) * cap[0])
-        left[at] -= need
-        if left[at, 0] * cap[0] < smallest - 0.5:  # nothing fits any more
-            n_open -= 1
-            left[at], names[at] = left[n_open], names[n_open]
+    names = np.empty(0, dtype="int64")
+    left = np.empty((0, 3))
+    opened = 0
+    order = np.argsort(-lengths, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1 if len(order) else []):
+        if not len(same):
+            continue
+        size = int(lengths[same[0]])
+        need = np.array([size, 1.0, float(size) * size]) / cap
+        # The best sequence stays the best after it takes a piece, so each is filled in turn.
+        room = np.floor((left / need).min(axis=1) + 1e-9).astype("int64")
+        after = left - need
+        score = (after * after) @ w if rule == "norm" else left @ (w * need)
+        fits = np.flatnonzero(room > 0)
+        fits = fits[np.argsort(score[fits], kind="stable")]
+        fits = fits[: np.searchsorted(np.cumsum(room[fits]), len(same)) + 1]
+        each = max(1, int(1 / need.max() + 1e-9))
+        fresh = max(0, -(-(len(same) - int(room[fits].sum())) // each))
+        taking = np.concatenate([fits, len(left) + np.arange(fresh)])
+        left = np.concatenate([left, np.ones((fresh, 3))])
+        names = np.concatenate([names, opened + np.arange(fresh)])
+        opened += fresh
+        take = np.concatenate([room[fits], np.full(fresh, each)])
+        take[-1] -= take.sum() - len(same)
+        at = np.repeat(taking, take)
+        turn = np.arange(len(same)) - np.repeat(np.cumsum(take) - take, take)
+        bins[same] = names[at]
+        offsets[same] = np.rint((1 - left[at, 0]) * cap[0]).astype("int64") + turn * size
+        left[taking] -= take[:, None] * need
+        usable = left[:, 0] * cap[0] > 0.5
+        left, names = left[usable], names[usable]
     return bins, offsets
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import language_id, license_scan, line_dedup, mixing, packing, secret_scan
+from shelflife.llm import language_id, license_scan, line_dedup, mixing, packing, secret_scan, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices and texts in every document."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def dedupe_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label; the smallest id of each group is kept."""
+    found = vector_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

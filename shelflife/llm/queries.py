@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import language_id, license_scan, line_dedup, mixing, packing, secret_scan, vector_dedup
+from shelflife.llm import language_id, license_scan, line_dedup, mixing, packing, secret_scan, shingle_join, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def dedupe_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label; the smallest id of each group is kept."""
     found = vector_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return shingle_join.similar_documents(_table(spark, data_dir, "documents"))

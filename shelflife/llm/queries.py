@@ -92,4 +92,5 @@ def dedupe_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return shingle_join.similar_documents(_table(spark, data_dir, "documents"))
+    found = shingle_join.similar_documents(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")

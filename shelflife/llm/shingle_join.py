@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.llm.common import materialize
@@ -109,8 +109,13 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.asarray([mix(shingles + _U(1)).sum(dtype=np.uint64)]))[0].astype("int64"))
 
 
+def _row_key() -> Column:
+    """Tells rows apart where ids are NULL or repeated; only equal rows have equal keys."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, class, n_shingles`` per document; equal sets have equal classes."""
+    """``doc_id, text_key, row_key, class, n_shingles`` per document; equal sets have equal classes."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -118,12 +123,14 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             found = [(_set_key(s), len(s)) for s in shingler.sets(batch["text"])]
             keys, sizes = zip(*found, strict=True) if found else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
+                                "row_key": batch["row_key"],
                                 "class": np.asarray(keys, dtype="int64"),
                                 "n_shingles": np.asarray(sizes, dtype="int64")})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
-        measure, f"doc_id {kind}, text_key long, class long, n_shingles long"
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), _row_key().alias("row_key"),
+                       "text").mapInPandas(
+        measure, f"doc_id {kind}, text_key long, row_key long, class long, n_shingles long"
     )
 
 
@@ -295,7 +302,9 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """Per row of ``doc_id, text``: ``doc_id, n_shingles, component_id``.
+    """Per row of ``doc_id, text``: ``doc_id, n_shingles, component_id, row_key, kept_key``.
+
+    ``kept_key`` is the ``row_key`` of the document that stands for its component.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links, the
     document's own included.  A NULL or empty text links with nothing and keeps
@@ -322,20 +331,37 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = links.union(materialize(_verified(_remaining_pairs(groups, sets), sets), "links"))
 
     reached = materialize(connected_components(links), "components")
-    firsts = measured.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    firsts = measured.where("n_shingles > 0").groupBy("class").agg(first)
     placed = materialize(
         firsts.join(reached, F.col("class") == F.col("node"), "left")
-        .select("class", "first_id", F.coalesce("component", "class").alias("component")),
+        .select("class", "first", F.coalesce("component", "class").alias("component")),
         "classes",
     )
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = placed.groupBy("component").agg(F.min("first").alias("first"))
     of_class = materialize(
-        placed.join(smallest, "component").select("class", "component_id"), "class-components"
-    )
-    linked = measured.where("n_shingles > 0").join(of_class, "class").select(
-        "doc_id", "n_shingles", "component_id"
+        placed.drop("first").join(smallest, "component")
+        .select("class", F.col("first.doc_id").alias("component_id"),
+                F.col("first.row_key").alias("kept_key")),
+        "class-components",
     )
+    columns = ["doc_id", "n_shingles", "component_id", "row_key", "kept_key"]
+    linked = measured.where("n_shingles > 0").join(of_class, "class").select(*columns)
     alone = measured.where("n_shingles = 0").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "row_key",
+        F.col("row_key").alias("kept_key"),
     )
     return linked.union(alone)
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of equal rows one stays; documents without words all stay unless they are equal rows.
+    """
+    kept = similar_documents(docs).where("row_key = kept_key").select(
+        F.col("row_key").alias("__row")).distinct()
+    return (
+        docs.withColumn("__row", _row_key()).join(materialize(kept, "kept"), "__row", "left_semi")
+        .dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    )

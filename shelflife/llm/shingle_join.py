@@ -4,7 +4,9 @@ Two documents link if the Jaccard similarity of their shingle sets is at least
 0.8, that is if at most a ninth of the summed set sizes differs.  Sizes are cut
 into bands.  For a band, the shingle domain is cut into more partitions than
 shingles can differ, so two similar sets agree in a whole partition, and the
-hash of a partition's content is a signature they share.  A set near the end
+hash of a partition's content is a signature they share.  There are some more
+partitions than needed, so similar sets share several signatures, and sets that
+share fewer with all others together are no candidates.  A set near the end
 of its band signs for the next one too.  (This is the scheme with one subset
 per partition; it gives the fewest signatures.)  Empty partitions are signed
 only by sets with so few others that agreement on those is not certain.
@@ -37,6 +39,7 @@ TEXTS_PER_BLOCK = 2000
 BLOCK_BYTES = 64 << 20
 PART_ROWS = 1000
 TASK_ROWS = 20_000
+PAIRS_HELD = 1 << 22
 _SIGNATURE_BITS = 48
 
 
@@ -58,12 +61,17 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= 80 * (len(both) - common)
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, signature) of every signature of the non-empty sets."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set number times 2 plus 1 for the next band, signature) of the non-empty sets.
+
+    The third array holds, at the same numbers, how many of its signatures a set
+    shares at least with any similar set that signs for the band.
+    """
     sizes = np.asarray([len(s) for s in sets], dtype="int64")
     ends = _bands(int(sizes.max(initial=1)))
     own = np.searchsorted(ends, sizes)
     owners, found = [], []
+    least = np.ones(2 * len(sets), dtype="int64")
     for step in (0, 1):
         band = own + step
         # The next band is signed only by sets that can have a partner in it.
@@ -71,7 +79,7 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         if not len(chosen):
             continue
         size, end = sizes[chosen], ends[band[chosen]]
-        parts = -(-end // 4) + 1
+        parts = 3 * end // 10 + 1
         first = np.concatenate([[0], np.cumsum(parts)])
         shingles = np.concatenate([sets[k] for k in chosen])
         of = np.repeat(np.arange(len(chosen)), size)
@@ -84,24 +92,53 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         filled[at] = True
         # As many shingles as this set and a partner within the band can differ in.
         differ = (size + np.minimum(5 * size // 4, end)) // 9
-        sure = np.add.reduceat(filled, first[:-1], dtype="int64") > differ
+        certain = np.add.reduceat(filled, first[:-1], dtype="int64") - differ
+        sure = certain > 0
+        least[2 * chosen + step] = np.maximum(certain, 1)
         signer = np.repeat(np.arange(len(chosen)), parts)
         number = np.arange(first[-1]) - first[signer]
         place = (band[chosen][signer] << 40) + number
         signed = filled | ~sure[signer]
-        owners.append(chosen[signer[signed]])
+        owners.append(2 * chosen[signer[signed]] + step)
         found.append(mix(content[signed] ^ mix(place[signed].astype(np.uint64))))
     if not owners:
-        return np.empty(0, dtype="int64"), np.empty(0, dtype=np.uint64)
-    return np.concatenate(owners), np.concatenate(found)
+        return np.empty(0, dtype="int64"), np.empty(0, dtype=np.uint64), least
+    return np.concatenate(owners), np.concatenate(found), least
+
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Per bit, whether an odd number of shingles falls on it: differing bits need differing sets.
 
-def parity_sketch(shingles: np.ndarray, size: int) -> bytes:
-    """Per bit, whether an odd number of shingles falls on it: differing bits need differing sets."""
+    The number of bits is a power of two of at least four per shingle, so the
+    halves of a longer sketch can be combined to the sketch of half its length.
+    """
+    size = max(8, 1 << (4 * len(shingles) - 1).bit_length())
     bits = np.bincount((mix(shingles) % _U(size)).astype("int64"), minlength=size) & 1
     return np.packbits(bits.astype(bool)).tobytes()
 
 
+def within_reach(i: np.ndarray, j: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which of the pairs ``i, j`` may be similar, by their set sizes and sketches."""
+    widths = np.asarray([len(s) for s in sketches])
+    near = 5 * np.minimum(sizes[i], sizes[j]) >= 4 * np.maximum(sizes[i], sizes[j])
+    width = np.minimum(widths[i], widths[j])
+    for w in np.unique(width[near]):
+        pairs = np.flatnonzero(near & (width == w))
+        used, at = np.unique(np.concatenate([i[pairs], j[pairs]]), return_inverse=True)
+        folded = np.stack([
+            np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint8).reshape(-1, w), axis=0)
+            for s in sketches[used]
+        ])
+        x, y = at[: len(pairs)], at[len(pairs) :]
+        step = max(1, PAIRS_HELD // int(w))
+        for k in range(0, len(pairs), step):
+            some = pairs[k : k + step]
+            apart = np.bitwise_count(folded[x[k : k + step]] ^ folded[y[k : k + step]]).sum(
+                axis=1, dtype="int64")
+            near[some] = 9 * apart <= sizes[i[some]] + sizes[j[some]]
+    return near
+
+
 def _set_key(shingles: np.ndarray) -> int:
     """One number for a whole set; 0 for the empty one."""
     if not len(shingles):
@@ -135,7 +172,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
-    """``signature, class, low, high``: classes that share a signature, and the group's ends."""
+    """``signature, class, least, next_band`` of all signatures that several classes have."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -148,7 +185,7 @@ def _shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                     if key and key not in seen:
                         sets[key] = s
                 seen = set(sets) if len(seen) > 1_000_000 else seen | set(sets)
-                owner, found = signatures(list(sets.values()))
+                owner, found, least = signatures(list(sets.values()))
                 bucket = (found >> _U(_SIGNATURE_BITS)).astype("int64") * buckets >> 16
                 order = np.argsort(bucket, kind="stable")
                 owner, found = owner[order].astype("<u2"), found[order]
@@ -160,47 +197,72 @@ def _shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
                     a, b = cuts[k], cuts[k + 1]
                     used, at = np.unique(owner[a:b], return_inverse=True)
                     rows.append((int(k), low[a:b].tobytes(), at.astype("<u2").tobytes(),
-                                 keys[used].tobytes()))
-                yield pd.DataFrame(rows, columns=["bucket", "signatures", "owners", "classes"])
+                                 keys[used >> 1].tobytes(),
+                                 (2 * least[used] + (used & 1)).astype("<u4").tobytes()))
+                yield pd.DataFrame(rows, columns=["bucket", "signatures", "owners", "classes",
+                                                  "least"])
 
     def meet(blocks: pd.DataFrame) -> pd.DataFrame:
-        found, classes = [], []
-        for signed, owners, keys in zip(blocks["signatures"], blocks["owners"], blocks["classes"],
-                                        strict=True):
+        found, classes, least = [], [], []
+        for signed, owners, keys, needs in zip(blocks["signatures"], blocks["owners"],
+                                               blocks["classes"], blocks["least"], strict=True):
             part = np.frombuffer(signed, dtype="<u2").reshape(-1, 3).astype("int64")
+            at = np.frombuffer(owners, dtype="<u2")
             found.append(part[:, 0] | (part[:, 1] << 16) | (part[:, 2] << 32))
-            classes.append(np.frombuffer(keys, dtype="int64")[np.frombuffer(owners, dtype="<u2")])
-        found, classes = np.concatenate(found), np.concatenate(classes)
-        order = np.argsort(found, kind="stable")
-        ranked = found[order]
-        same = ranked[1:] == ranked[:-1]
-        order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        found, classes = found[order], classes[order]
-        order = np.lexsort((classes, found))
-        found, classes = found[order], classes[order]
-        new = np.ones(len(found), dtype=bool)
-        new[1:] = (found[1:] != found[:-1]) | (classes[1:] != classes[:-1])
-        found, classes = found[new], classes[new]
-        starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[: len(found)])
-        sizes = np.diff(np.concatenate([starts, [len(found)]]))
-        ends = starts + sizes - 1
+            classes.append(np.frombuffer(keys, dtype="int64")[at])
+            least.append(np.frombuffer(needs, dtype="<u4")[at])
+        table = pd.DataFrame({"signature": np.concatenate(found), "class": np.concatenate(classes),
+                              "least": np.concatenate(least).astype("int64")})
+        table = table[table.duplicated("signature", keep=False)]
+        table = table.drop_duplicates(["signature", "class"])
+        table = table[table.duplicated("signature", keep=False)]
         bucket = int(blocks["bucket"].iloc[0])
-        table = pd.DataFrame({
-            "signature": found | (bucket << _SIGNATURE_BITS), "class": classes,
-            "low": np.repeat(classes[starts], sizes), "high": np.repeat(classes[ends], sizes),
-        })
-        return table[np.repeat(sizes > 1, sizes)]
+        return table.assign(signature=table["signature"] | (bucket << _SIGNATURE_BITS),
+                            next_band=table["least"] % 2 == 1, least=table["least"] // 2)
 
     return (
         docs.select("text")
-        .mapInPandas(sign, "bucket int, signatures binary, owners binary, classes binary")
+        .mapInPandas(sign, "bucket int, signatures binary, owners binary, classes binary, "
+                           "least binary")
         .groupBy("bucket")
-        .applyInPandas(meet, "signature long, class long, low long, high long")
+        .applyInPandas(meet, "signature long, class long, least long, next_band boolean")
+    )
+
+
+def _distinct_groups(groups: DataFrame, low: Column, high: Column) -> DataFrame:
+    """``signature, low, high`` of one signature for each distinct group of members."""
+    return (
+        groups.groupBy("signature")
+        .agg(low, high, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("who"))
+        .groupBy("n", "who", "low", "high").agg(F.min("signature").alias("signature"))
+        .select("signature", "low", "high")
+    )
+
+
+def _candidate_groups(shared: DataFrame) -> DataFrame:
+    """``signature, class, low, high`` of the classes that share enough signatures to have a partner.
+
+    ``low`` and ``high`` are the smallest and largest class of the group.
+    """
+    enough = (
+        shared.groupBy("class", "next_band")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
+        .where("n >= least").select("class", "next_band")
+    )
+    kept = materialize(
+        shared.join(materialize(enough, "promising"), ["class", "next_band"])
+        .select("signature", "class"),
+        "promising-signatures",
     )
+    ends = _distinct_groups(kept, F.min("class").alias("low"), F.max("class").alias("high"))
+    return kept.join(materialize(ends.where("low <> high"), "group-ends"), "signature")
 
 
 def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``class, n_shingles, shingles, sketch`` of the wanted ``class, text_key`` rows."""
+    """``class, n_shingles, sketch, text`` of the wanted ``class, text_key`` rows.
+
+    The text is kept as it is smaller than its shingles.
+    """
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -208,18 +270,16 @@ def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for start in range(0, len(batch), TEXTS_PER_BLOCK):
                 part = batch[start : start + TEXTS_PER_BLOCK]
                 sets = list(shingler.sets(part["text"]))
-                ends = _bands(max(map(len, sets), default=1))
-                widths = [8 * int(ends[np.searchsorted(ends, len(s))]) for s in sets]
                 yield pd.DataFrame({
                     "class": part["class"], "n_shingles": [len(s) for s in sets],
-                    "shingles": [s.tobytes() for s in sets],
-                    "sketch": [parity_sketch(s, w) for s, w in zip(sets, widths, strict=True)],
+                    "sketch": [parity_sketch(s) for s in sets],
+                    "text": part["text"],
                 })
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     return (
-        texts.join(wanted, "text_key").dropDuplicates(["class"]).select("class", "text")
-        .mapInPandas(collect, "class long, n_shingles long, shingles binary, sketch binary")
+        texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("class", "text")
+        .mapInPandas(collect, "class long, n_shingles long, sketch binary, text string")
     )
 
 
@@ -227,13 +287,18 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of classes that are similar."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
         for batch in batches:
-            good = [similar(np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64))
-                    for x, y in zip(batch["x"], batch["y"], strict=True)]
-            yield batch.loc[good, ["a", "b"]]
-
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
+            for start in range(0, len(batch), TEXTS_PER_BLOCK):
+                part = batch[start : start + TEXTS_PER_BLOCK]
+                texts = dict(zip(part["a"], part["x"], strict=True))
+                texts |= dict(zip(part["b"], part["y"], strict=True))
+                sets = dict(zip(texts, shingler.sets(texts.values()), strict=True))
+                good = [similar(sets[a], sets[b]) for a, b in zip(part["a"], part["b"], strict=True)]
+                yield part.loc[good, ["a", "b"]]
+
+    left = sets.select(F.col("class").alias("a"), F.col("text").alias("x"))
+    right = sets.select(F.col("class").alias("b"), F.col("text").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(
         check, "a long, b long"
     )
@@ -248,8 +313,9 @@ def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
         "groups",
     )
     mixed = materialize(
-        placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x <> y").select("signature"),
+        _distinct_groups(placed.drop("low", "high"), F.min("component").alias("low"),
+                         F.max("component").alias("high"))
+        .where("low <> high").select("signature"),
         "open-groups",
     )
     return materialize(placed.join(mixed, "signature"), "groups")
@@ -272,27 +338,23 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
     tasks = max(1, math.ceil(groups.count() / TASK_ROWS))
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), dtype="int64")]
-        for _, held in task.groupby("group"):
-            ids, parts = held["class"].to_numpy(), held["component"].to_numpy()
-            sizes, widths = held["n_shingles"].to_numpy(), held["sketch"].map(len).to_numpy()
-            for i in range(len(held) - 1):
-                rest = i + 1 + np.flatnonzero(
-                    (parts[i + 1 :] != parts[i])
-                    & (5 * np.minimum(sizes[i + 1 :], sizes[i])
-                       >= 4 * np.maximum(sizes[i + 1 :], sizes[i]))
-                )
-                even = rest[widths[rest] == widths[i]]
-                if len(even):
-                    own = np.frombuffer(held["sketch"].iloc[i], dtype=np.uint8)
-                    theirs = np.frombuffer(b"".join(held["sketch"].iloc[even]), dtype=np.uint8)
-                    apart = np.bitwise_count(theirs.reshape(len(even), -1) ^ own).sum(
-                        axis=1, dtype="int64")
-                    ruled_out = even[9 * apart > sizes[even] + sizes[i]]
-                    rest = np.setdiff1d(rest, ruled_out, assume_unique=True)
-                found.append(np.stack([np.full(len(rest), ids[i]), ids[rest]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+        held = task.sort_values("group")
+        classes, first, at = np.unique(held["class"], return_index=True, return_inverse=True)
+        parts = held["component"].to_numpy()[first]
+        group = held["group"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+        met = np.empty(0, dtype="int64")
+        fresh: list[np.ndarray] = []
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            members = np.sort(at[start:end])
+            i, j = np.nonzero(np.triu(parts[members][:, None] != parts[members][None, :]))
+            fresh.append(members[i] * len(classes) + members[j])
+            if sum(map(len, fresh)) > PAIRS_HELD:
+                met, fresh = np.unique(np.concatenate([met, *fresh])), []
+        i, j = np.divmod(np.unique(np.concatenate([met, *fresh])), len(classes))
+        close = within_reach(i, j, held["n_shingles"].to_numpy()[first],
+                             held["sketch"].to_numpy()[first])
+        return pd.DataFrame({"a": classes[i[close]], "b": classes[j[close]]})
 
     return (
         placed.select("group", "class", "component", "n_shingles", "sketch",
@@ -315,6 +377,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = min(1 << 15, max(1, math.ceil(total * 8 / BLOCK_BYTES * 2)))
     shared = materialize(_shared_signatures(docs, buckets), "shared-signatures")
+    shared = materialize(_candidate_groups(shared), "candidate-groups")
     texts = measured.groupBy("class").agg(F.min("text_key").alias("text_key"))
     wanted = texts.join(shared.select("class").distinct(), "class")
     sets = materialize(_exact_sets(docs, materialize(wanted, "candidates")), "candidate-sets")

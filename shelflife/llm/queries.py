@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import language_id, license_scan, line_dedup, mixing, packing, secret_scan, shingle_join, vector_dedup
+from shelflife.llm import (
+    hamming_search,
+    language_id,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    secret_scan,
+    shingle_join,
+    toxicity,
+    vector_dedup,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +105,26 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     found = shingle_join.similar_documents(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labelled ones outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    known = _table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~_held_out())
+    share = toxicity.SAMPLE_DOCUMENTS / max(1, known.count())
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = known.where(chance < share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # The sample has a fixed expected size, so sending it to every task is safe.
+    classifier = toxicity.train(docs.join(F.broadcast(sample), "doc_id"))
+    return toxicity.score(docs, classifier).select(
+        "doc_id", _held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def search_nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding among all embeddings."""
+    codes = _table(spark, data_dir, "embeddings").where("embedding IS NOT NULL").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code")
+    )
+    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))

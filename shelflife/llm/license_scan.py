@@ -58,7 +58,7 @@ def _template_bigrams(text: str) -> list[str]:
 
 def _bigrams(passage: Column) -> Column:
     """Distinct word bigrams of a normalised passage."""
-    words = F.split(F.trim(passage), "[ \n]+")
+    words = F.split(F.btrim(passage, F.lit(" \n")), "[ \n]+")
     return F.transform(
         F.array(words),
         lambda w: F.array_distinct(F.array_compact(

@@ -304,6 +304,26 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that their sketches do not rule out, so that fewer texts are fetched."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            n = len(batch)
+            close = within_reach(np.arange(n), n + np.arange(n),
+                                 np.concatenate([batch["n"], batch["m"]]),
+                                 np.concatenate([batch["x"], batch["y"]]))
+            yield batch.loc[close, ["a", "b"]]
+
+    left = sets.select(F.col("class").alias("a"), F.col("n_shingles").alias("n"),
+                       F.col("sketch").alias("x"))
+    right = sets.select(F.col("class").alias("b"), F.col("n_shingles").alias("m"),
+                        F.col("sketch").alias("y"))
+    return materialize(
+        pairs.join(left, "a").join(right, "b").mapInPandas(check, "a long, b long"), "plausible"
+    )
+
+
 def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The groups whose members are not all in one component yet, with each one's component."""
     parts = materialize(connected_components(links), "components")
@@ -385,11 +405,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nearest = shared.groupBy("class").agg(F.min("low").alias("b")).select(
         F.col("class").alias("a"), "b"
     )
-    links = materialize(_verified(nearest.where("a <> b"), sets), "links")
+    links = materialize(_verified(_plausible(nearest.where("a <> b"), sets), sets), "links")
     groups = _open_groups(shared, links)
     ends = groups.select("class", F.explode(F.array("low", "high")).alias("b")).where("class <> b")
     ends = ends.select(F.col("class").alias("a"), "b").distinct()
-    links = links.union(materialize(_verified(ends, sets), "links"))
+    links = links.union(materialize(_verified(_plausible(ends, sets), sets), "links"))
     groups = _open_groups(groups.drop("component"), links)
     links = links.union(materialize(_verified(_remaining_pairs(groups, sets), sets), "links"))
 

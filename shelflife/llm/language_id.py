@@ -22,6 +22,7 @@ from shelflife.workers import ship_package_code
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
+MAX_LANGUAGES = 1000
 MAX_ORDER = 3
 #: A text that costs this many bits per byte is coded no better than by no model at all.
 UNKNOWN_BITS = 8.0
@@ -130,13 +131,14 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Conte
     """Context trees from ``text, lang, doc_id``; rows with a NULL text or lang are left out.
 
     About ``per_language`` whole documents of each language are learnt from,
-    chosen by a hash of ``doc_id``; the byte counts are gathered by the tasks.
+    chosen by a hash of ``doc_id``; of more than ``MAX_LANGUAGES`` languages the
+    most frequent are learnt; the byte counts are gathered by the tasks.
     """
     ship_package_code()
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = known.groupBy("lang").count()
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = known.join(sizes, "lang").where(chance * F.col("count") < per_language)
+    sample = known.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -78,25 +78,21 @@ def parse_dates(df: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -> DataF
 
 
 def parse_dates_strict(df: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -> DataFrame:
-    """Parses each date column and fails the job on any non-NULL value that is not a valid date.
+    """Parses each date column, or raises ValueError if a non-NULL value is not a valid date.
 
-    The check sits in a filter, which the optimizer never prunes, so the job
-    fails when its rows are computed whether or not the caller goes on to read
-    the date columns.  The error names the failing column and value.
+    All values are checked in one aggregation before anything is returned, so a
+    caller that reads only a few rows cannot miss a bad one.  The error names the
+    first failing column and its smallest bad value.
     """
-    check = F.lit(True)
-    for c in columns:
-        if isinstance(_dtype(df, c), T.DateType):
-            continue
-        text = F.col(c)
-        bad = text.isNotNull() & D.parse_iso_date(text).isNull()
-        message = F.concat(
-            F.lit(f"{c} holds a value that is not a valid yyyy-MM-dd date: '"),
-            text,
-            F.lit("'"),
-        )
-        check = check & F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
-    return parse_dates(df.where(check), columns)
+    texts = [c for c in columns if not isinstance(_dtype(df, c), T.DateType)]
+    if texts:
+        bad = df.agg(*[
+            F.min(F.when(D.parse_iso_date(F.col(c)).isNull(), F.col(c))).alias(c) for c in texts
+        ]).first()
+        for c in texts:
+            if bad[c] is not None:
+                raise ValueError(f"{c} holds a value that is not a valid yyyy-MM-dd date: {bad[c]!r}")
+    return parse_dates(df, columns)
 
 
 def title_case_columns(

@@ -41,11 +41,16 @@ def top_wasted_products(df: DataFrame, k: int = 10, column: str = S.FOOD_DETAIL)
 
 
 def top_wasted_products_by_value(df: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products whose items add up to the most dollars."""
+    """The ``k`` products whose items add up to the most dollars, ties by name.
+
+    Values are added as decimals: sums of doubles depend on the order of the
+    rows, which would break ties at random.
+    """
+    value = F.col(S.DOLLAR_VALUE).try_cast("decimal(18,6)")
     totals = (
         df.where(F.col(S.FOOD_DETAIL).isNotNull())
         .groupBy(S.FOOD_DETAIL)
-        .agg(F.sum(S.DOLLAR_VALUE).alias("total_value"), F.count(F.lit(1)).alias("items"))
+        .agg(F.sum(value).cast("double").alias("total_value"), F.count(F.lit(1)).alias("items"))
         .where(F.col("total_value").isNotNull())
     )
     ranked = top_k(totals, [F.col("total_value").desc(), F.col(S.FOOD_DETAIL).asc()], k)
@@ -315,10 +320,14 @@ def product_family(c: str = S.FOOD_DETAIL) -> Column:
     "Unsweetened 2% Milk"), so the last word groups all yogurts together and
     all milks together.  Plurals fold with simple English rules: -ies -> -y,
     -oes -> -o, -sses -> -ss, and a final -s is dropped unless the word ends
-    in -ss, -us or -is.
+    in -ss, -us or -is.  Words without a letter or digit are passed over; a name
+    of nothing else is its own family.
     """
     words = F.split(F.trim(F.lower(F.col(c))), r"\s+")
-    last = F.regexp_replace(F.element_at(words, -1), r"[^\p{L}\p{N}%]", "")
+    named = F.try_element_at(F.filter(words, lambda w: w.rlike(r"[\p{L}\p{N}]")), F.lit(-1))
+    last = F.coalesce(
+        F.regexp_replace(named, r"[^\p{L}\p{N}%]", ""), F.trim(F.lower(F.col(c)))
+    )
     return (
         F.when(last.rlike(r"^.{2,}ies$"), F.regexp_replace(last, r"ies$", "y"))
         .when(last.rlike(r"^.{2,}oes$"), F.regexp_replace(last, r"oes$", "o"))
@@ -334,10 +343,9 @@ def product_family_ranking(df: DataFrame) -> DataFrame:
     # distinct products without expanding every row for a distinct aggregate.
     per_product = (
         df.where(F.col(S.FOOD_DETAIL).isNotNull())
-        .withColumn("family", product_family())
-        .where(F.col("family").isNotNull() & (F.length("family") > 0))
-        .groupBy("family", S.FOOD_DETAIL)
+        .groupBy(S.FOOD_DETAIL)
         .agg(F.count(F.lit(1)).alias("items"), F.sum(S.DOLLAR_VALUE).alias("total_value"))
+        .withColumn("family", product_family())
     )
     families = per_product.groupBy("family").agg(
         F.sum("items").alias("items"),

@@ -27,7 +27,7 @@ ship_package_code()
 # Relative standard deviation asked of HyperLogLog++; a 5% bound is five deviations away.
 DISTINCT_RSD = 0.01
 # Quantile summaries keep rank error within n / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_category_cardinality(

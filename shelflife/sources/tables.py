@@ -131,17 +131,11 @@ def latest_by_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return ranked.select(key, "_latest.*")
 
 
-# Delivered ids up to this many are broadcast to the raw table's tasks (8 bytes
-# each, so at most ~80 MB); beyond it both sides are shuffled by id.
-BROADCAST_IDS_LIMIT = 10_000_000
-
-
 def upsert_by_id(
     target: DataFrame,
     delivered: DataFrame,
     order: Sequence[str] = ("modification_time", "path", "member_index", "record_index"),
     key: str = S.ID,
-    broadcast_ids_limit: int = BROADCAST_IDS_LIMIT,
 ) -> DataFrame:
     """Merges delivered rows into the raw table by id, the newest delivery winning.
 
@@ -152,15 +146,11 @@ def upsert_by_id(
     they are, repeats included; delivered rows with a NULL id are all added.
 
     ``delivered`` should be materialised (the landing job stages it as
-    Parquet): its distinct ids are counted first, and when they number at most
-    ``broadcast_ids_limit`` they are broadcast, so the large raw table is
-    filtered where it lies instead of being shuffled by id.
+    Parquet), so that Spark knows its size and can choose how to join.
     """
     raw = list(S.RAW_COLUMNS)
     winners = latest_by_key(delivered.select(*raw, *order), key, order).select(*raw)
     delivered_ids = delivered.where(F.col(key).isNotNull()).select(key).distinct()
-    if delivered_ids.count() <= broadcast_ids_limit:
-        delivered_ids = F.broadcast(delivered_ids)
     untouched = target.select(*raw).join(delivered_ids, key, "left_anti")
     unkeyed = delivered.where(F.col(key).isNull()).select(*raw)
     return untouched.unionByName(winners).unionByName(unkeyed)

@@ -97,10 +97,14 @@ def test_upsert_keeps_the_newest_delivery_per_id(spark, broadcast_limit):
         ],
         schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", " + lineage,
     )
-    merged = T.upsert_by_id(target, delivered, broadcast_ids_limit=broadcast_limit)
-    if broadcast_limit:
-        assert "BroadcastExchange" in merged._jdf.queryExecution().executedPlan().toString()
-    got = sorted(((r.id, r.label_explanation) for r in merged.select(*raw_cols).collect()), key=repr)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, broadcast_limit or -1)
+    try:
+        merged = T.upsert_by_id(target, delivered).select(*raw_cols).collect()
+    finally:
+        spark.conf.set(setting, before)
+    got = sorted(((r.id, r.label_explanation) for r in merged), key=repr)
     assert got == sorted(
         [(1, "late"), (2, "member1"), (3, "keep"), (None, "nullid"), (None, "new-null")], key=repr
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,16 @@ LEADING_WORDS = 2
 MIN_OPEN_WORDS = 9
 MIN_CONTENTS = 5
 MIN_CONTENT_SHARE = 0.25
-_FIELD = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d")
 
 
 def templates(line: str) -> list[str]:
     """The templates of a line, ``<*>`` for each open field; none for lines of a few words."""
-    words = _FIELD.sub("<*>", line).split()
+    words = line.split()
     if len(words) < MIN_WORDS:
         return []
+    if _DIGIT.search(line):
+        words = ["<*>" if _DIGIT.search(word) else word for word in words]
     head = f"{len(words)} {' '.join(words[:LEADING_WORDS])} "
     rest = words[LEADING_WORDS:]
     if len(rest) < MIN_OPEN_WORDS:
@@ -60,13 +63,19 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, check, text in zip(batch["__text"], batch["__check"], batch["text"],
-                                        strict=True):
-                content = _hash(max(text.split(), key=len, default=""))
+            found, numbers, counts, contents = [], [], [], []
+            for text in batch["text"]:
+                before = len(found)
                 for number, line in enumerate(text.split("\n")):
-                    rows += [(key, check, number, _hash(t), content) for t in templates(line)]
-            yield pd.DataFrame(rows, columns=["__text", "__check", "line", "template", "content"])
+                    hashes = [_hash(t) for t in templates(line)]
+                    found += hashes
+                    numbers += [number] * len(hashes)
+                counts.append(len(found) - before)
+                contents.append(_hash(max(text.split(), key=len, default="")))
+            keys = batch[["__text", "__check"]].assign(content=np.asarray(contents, dtype="int64"))
+            yield keys.loc[keys.index.repeat(counts)].assign(
+                line=np.asarray(numbers, dtype="int32"), template=np.asarray(found, dtype="int64")
+            )
 
     lines = materialize(
         docs.where("text IS NOT NULL").select("text", *_text_key()).mapInPandas(

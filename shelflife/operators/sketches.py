@@ -1,47 +1,41 @@
 """Approximate profiles for tables too large to count exactly, each in one pass.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna summaries (``percentile_approx``); both are
-mergeable aggregates combined map-side, so a hot group never lands in one
-task.  Frequent products use Misra-Gries summaries: each task keeps at most
-``capacity`` counters while reading its rows, the summaries are summed in a
-small shuffle, and every count is low by at most n / (capacity + 1).
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), quantiles
+its Greenwald-Khanna summaries (``percentile_approx``) and frequent products its
+frequent-items sketches (``approx_top_k``).  All are mergeable aggregates
+combined map-side, so a hot group never lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife import schema as S
 from shelflife.operators.cleaning import unpivot_columns
-from shelflife.session import checkpoint_root
-from shelflife.workers import ship_package_code
 
-ship_package_code()
-
-# Relative standard deviation asked of HyperLogLog++; a 5% bound is five deviations away.
-DISTINCT_RSD = 0.01
+# 2^14 registers give a relative standard deviation under 1%.
+SKETCH_BITS = 14
+# Frequent-items summaries are first merged in this many groups.
+MERGE_GROUPS = 256
 # Quantile summaries keep rank error within n / accuracy.
 QUANTILE_ACCURACY = 1_000
 
 
+def _distinct(column: str, bits: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, bits))
+
+
 def approx_category_cardinality(
-    df: DataFrame, columns: Sequence[str] = S.CATEGORICAL_COLUMNS, rsd: float = DISTINCT_RSD
+    df: DataFrame, columns: Sequence[str] = S.CATEGORICAL_COLUMNS, bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Estimated distinct non-NULL values per column.
-
-    The columns are unpivoted and sketched with one keyed aggregate: Spark
-    keeps every HyperLogLog++ register word as its own buffer field, so one
-    sketch per group generates far smaller code than one sketch per column.
-    """
+    """Estimated distinct non-NULL values per column."""
     long = unpivot_columns(df, columns)
     return long.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("approx_cardinality")
+        _distinct("value", bits).alias("approx_cardinality")
     )
 
 
@@ -89,72 +83,48 @@ def approx_days_to_expiry_quantiles(
     )
 
 
-def approx_distinct_products_per_store(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_products_per_store(df: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct products per store; a store's sketch is merged across tasks."""
     return (
         df.where(F.col(S.RETAILER_DETAIL).isNotNull() & F.col(S.FOOD_DETAIL).isNotNull())
         .groupBy(S.RETAILER_DETAIL)
-        .agg(F.approx_count_distinct(S.FOOD_DETAIL, rsd).alias("approx_products"))
+        .agg(_distinct(S.FOOD_DETAIL, bits).alias("approx_products"))
     )
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per-task Misra-Gries summary: at most ``capacity`` counters plus the task's row count."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[str, int] = {}
-        rows = 0
-        for batch in batches:
-            values = batch.column(column)
-            rows += len(values) - values.null_count
-            counted = pc.value_counts(values.drop_null())
-            for item, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
-                counters[item] = counters.get(item, 0) + n
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from every counter and
-                # keep the positive ones: the Misra-Gries merge step.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        items = list(counters)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "item": items + [None],
-                "est": [counters[k] for k in items] + [0],
-                "rows": [0] * len(items) + [rows],
-            },
-            schema=pa.schema([("item", pa.string()), ("est", pa.int64()), ("rows", pa.int64())]),
-        )
-
-    return summarize
-
-
 def frequent_items(
     df: DataFrame, column: str, share: float = 0.01, capacity: int = 2000
 ) -> DataFrame:
     """Every non-NULL value holding at least ``share`` of the rows, with an estimated count.
 
-    Estimates are never high and are low by at most n / (capacity + 1).  A
-    value is reported when its estimate reaches share * n - n / (capacity + 1),
-    so no value at or above the share is missed, and none below
-    share * n - n / (capacity + 1) is reported.
+    Estimates are never low and are high by at most n / (capacity + 1), so no
+    value at or above the share is missed, and none below share * n less that
+    error is reported.  ``share`` must be at least twice the relative error.
     """
-    summaries = df.select(column).mapInArrow(
-        _misra_gries(column, capacity), "item string, est bigint, rows bigint"
+    error = 1 / (capacity + 1)
+    if share < 2 * error:
+        raise ValueError(f"capacity {capacity} is too small for a share of {share}")
+    # A sketch with room for m values errs by at most 3.5 / m and holds 3/4 m of them.
+    tracked = F.lit(3 * (1 << math.ceil(math.log2(3.5 / error))) // 4)
+    most = math.ceil(1 / (share - error))
+    # Summed in two steps, so that no task merges the summaries of all others.
+    parts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+        .agg(F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("summary"),
+             F.count(F.lit(1)).alias("rows"))
+    )
+    # Grouped by a constant, as summaries of no rows at all cannot be combined.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "summary", tracked).alias("summary"),
+        F.sum("rows").alias("rows"),
+    )
+    found = merged.select(
+        "rows", F.explode(F.call_function("approx_top_k_estimate", "summary", F.lit(most))).alias("f")
     )
-    # One row per item still counted in some task, plus one (NULL item) holding
-    # the total row count; checkpointed so reading the total does not rerun the pass.
-    checkpoint_root(df.sparkSession)
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-        .checkpoint(eager=True)
+    return found.where(F.col("f.count") >= share * F.col("rows")).select(
+        F.col("f.item").alias(column), F.col("f.count").alias("est_items")
     )
-    n = merged.where(F.col("item").isNull()).select("rows").first()
-    n = n[0] if n is not None else 0
-    threshold = share * n - n / (capacity + 1)
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold)) & (F.col("est") > 0)
-    ).select(F.col("item").alias(column), F.col("est").alias("est_items"))
 
 
 def approx_top_products(df: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:

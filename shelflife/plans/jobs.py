@@ -9,7 +9,7 @@ write, so reporting never costs an extra scan.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,44 +37,39 @@ class RejectionReport:
 
 @dataclass(frozen=True)
 class LandingReport:
-    """What a landing run stored, which archives it could not open and which files it skipped."""
+    """Rows a landing run stored, archives it could not open and files it skipped."""
 
     rows_landed: int
-    unreadable_archives: list[str] = field(default_factory=list)
-    skipped_files: list[str] = field(default_factory=list)
+    unreadable_archives: int = 0
+    skipped_files: int = 0
 
 
 def land_raw(listing: DataFrame, raw_uri: str, kinds: tuple[str, ...] = (L.KIND_ZIP, L.KIND_CSV)) -> LandingReport:
     """Decodes the listed files and stores their rows unchanged as the raw zone (overwrite).
 
     ``kinds`` picks archives, plain CSV files or both.  Members not ending in
-    ``.csv`` and files of other kinds are skipped; archives that cannot be
-    opened are logged and reported.
+    ``.csv`` and files of other kinds are skipped.  The report counts those files
+    and the archives that cannot be opened; ``files_not_landed`` names them.
     """
     if any(k not in (L.KIND_ZIP, L.KIND_CSV) for k in kinds):
         raise ValueError(f"unknown file kinds: {kinds}")
     obs, files = Observation("landing"), Observation("landing_files")
-    # The lists hold one path per skipped or broken file: metadata bounded by the
-    # file listing that Spark's driver already holds to plan the scan.
     observed = listing.observe(
-        files, F.array_sort(F.collect_set(F.when(~L.wanted_files(kinds), F.col("path")))).alias("skipped")
+        files, F.count_if(~L.wanted_files(kinds)).cast("long").alias("skipped")
     )
     decoded = L.decoded_files(observed, kinds).observe(
         obs,
         F.count_if(L.is_record()).cast("long").alias("rows_landed"),
-        F.array_sort(F.collect_set(F.when(~L.is_record(), F.col("path")))).alias("unreadable"),
+        F.count_if(~L.is_record()).cast("long").alias("unreadable"),
     )
     T.write_raw(decoded.where(L.is_record()), raw_uri)
     metrics = obs.get
     report = LandingReport(
-        int(metrics["rows_landed"]),
-        list(metrics["unreadable"] or []),
-        list(files.get["skipped"] or []),
+        int(metrics["rows_landed"]), int(metrics["unreadable"]), int(files.get["skipped"])
     )
-    for path in report.skipped_files:
-        log.warning("not a file of the kinds %s, skipped: %s", "/".join(kinds), path)
-    for path in report.unreadable_archives:
-        log.warning("archive cannot be opened, no rows landed from it: %s", path)
+    if report.unreadable_archives or report.skipped_files:
+        log.warning("%d archives cannot be opened, %d files of other kinds skipped",
+                    report.unreadable_archives, report.skipped_files)
     return report
 
 

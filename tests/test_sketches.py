@@ -96,7 +96,13 @@ def test_frequent_items_with_tiny_capacity_still_bounded(spark):
     got = {r.v: r.est_items for r in K.frequent_items(df, "v", share=0.01, capacity=200).collect()}
     assert set(got) == set(exact) == {"hot", "warm"}
     for v, n in exact.items():
-        assert n - 20000 / 201 <= got[v] <= n
+        assert n <= got[v] <= n + 20000 / 201
+
+
+def test_frequent_items_of_no_values(spark):
+    empty = spark.createDataFrame([(None,)], "v string")
+    assert K.frequent_items(empty, "v").collect() == []
+    assert K.frequent_items(empty.limit(0), "v").collect() == []
 
 
 def test_quantiles_of_no_values_are_null(spark):

@@ -13,14 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife import schema as S
+from shelflife.operators import association as A
 from shelflife.operators import classify as CL
 from shelflife.operators import cleaning as C
+from shelflife.operators import history as H
 from shelflife.operators import profiling as P
 from shelflife.operators import quality as Q
 from shelflife.operators import reports as R
 from shelflife.operators import sketches as K
+from shelflife.operators import spelling as SP
 from shelflife.plans import dashboard as D
+from shelflife.plans import dashboard_model as DM
 from shelflife.plans import jobs as J
+from shelflife.plans import refresh as RF
 from shelflife.session import run_folder, unique_name
 from shelflife.sources import landing as L
 from shelflife.sources import tables as T
@@ -140,6 +145,16 @@ def top_products_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_wasted_products(cleaned_items(spark, data_dir))
 
 
+def harmonize_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table with one spelling per kind of store, kind of food and product."""
+    return SP.harmonize_spellings(cleaned_items(spark, data_dir))
+
+
+def dedupe_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows without those delivered again unchanged."""
+    return C.drop_repeated_rows(raw_items(spark, data_dir))
+
+
 # --- profiling ------------------------------------------------------------------
 
 
@@ -350,6 +365,20 @@ def upsert_raw_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the delivered files into the raw table and updates only the warehouse days they change."""
+    store = RF.Store(run_folder(spark, "refresh"), unique_name("food_waste"))
+    RF.start_store(raw_items(spark, data_dir), store)
+    return RF.refresh_warehouse(spark, landing_listing(spark, data_dir), store)
+
+
+def raw_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each item across deliveries, with the time it was valid."""
+    staging = f"{run_folder(spark, 'history')}/delivered"
+    L.landed_records(landing_listing(spark, data_dir)).write.parquet(staging)
+    return H.item_history(raw_items(spark, data_dir), spark.read.parquet(staging))
+
+
 # --- approximate profiles -------------------------------------------------------------
 
 
@@ -430,6 +459,18 @@ def reproduce_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.reproduce_dashboard(published_items(spark, data_dir))
 
 
+def build_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the warehouse table as items with store, product and label dimensions, and joins them back."""
+    uri = run_folder(spark, "dashboard-model")
+    DM.build_dashboard_model(published_items(spark, data_dir), uri)
+    return DM.read_dashboard_model(spark, uri)
+
+
+def label_timing_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly labels, food type and store type relate to when items are thrown out."""
+    return A.label_timing_association(published_items(spark, data_dir))
+
+
 def product_family_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product families (all yogurts, all milks) ranked by items wasted."""
     return R.product_family_ranking(published_items(spark, data_dir))
@@ -458,6 +499,11 @@ def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.repeated_raw_rows(raw_items(spark, data_dir))
 
 
+def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered column's type as its values in all files show it."""
+    return Q.infer_schema(L.delivered_values(landing_listing(spark, data_dir)))
+
+
 def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows whose pickup coordinates are missing, zero, swapped or fine."""
     return Q.coordinate_quality(raw_items(spark, data_dir))

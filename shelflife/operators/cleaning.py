@@ -95,6 +95,15 @@ def parse_dates_strict(df: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -
     return parse_dates(df, columns)
 
 
+def drop_repeated_rows(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row: rows delivered again unchanged go, corrections stay.
+
+    Repeats are combined inside each map task first, so a row delivered very
+    often costs no more than any other.
+    """
+    return raw.distinct()
+
+
 def title_case_columns(
     df: DataFrame, columns: Sequence[str] = S.TITLE_CASED_COLUMNS
 ) -> DataFrame:

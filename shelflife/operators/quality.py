@@ -104,6 +104,48 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+# Texts that stand for a missing value in delivered files.
+MISSING_VALUES = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+_WHOLE = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def infer_schema(values: DataFrame) -> DataFrame:
+    """Per column name: the narrowest type that all its values fit, its records and missing values.
+
+    ``values`` holds ``column_name, value`` as text, with a NULL value where a
+    column has no record.  Spaces and tabs around a value do not count.  The
+    types are bigint, date (yyyy-MM-dd), double and string, tried in that
+    order, and void for a column without values.
+    """
+    text = F.btrim("value", F.lit(" \t"))
+    v = F.col("v")
+    fits = {
+        "bigint": v.rlike(_WHOLE) & v.try_cast("bigint").isNotNull(),
+        "date": parse_iso_date(v).isNotNull(),
+        "double": v.rlike(_DECIMAL),
+    }
+    given = F.when(~text.isin(*MISSING_VALUES), text)
+    columns = (
+        values.select("column_name", F.col("value").isNotNull().alias("is_record"), given.alias("v"))
+        .groupBy("column_name")
+        .agg(
+            F.count_if("is_record").cast("long").alias("records"),
+            F.count("v").alias("given"),
+            *[F.count_if(fit).alias(f"_{name}") for name, fit in fits.items()],
+        )
+    )
+    inferred = F.when(F.col("given") == 0, F.lit("void"))
+    for name in fits:
+        inferred = inferred.when(F.col(f"_{name}") == F.col("given"), F.lit(name))
+    return columns.select(
+        "column_name",
+        inferred.otherwise(F.lit("string")).alias("inferred_type"),
+        "records",
+        (F.col("records") - F.col("given")).alias("missing_values"),
+    )
+
+
 COORDINATE_STATUSES = ("missing", "zero", "swapped", "ok")
 
 

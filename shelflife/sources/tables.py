@@ -9,10 +9,12 @@ tasks instead of one, and merges tiny days.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflife import schema as S
 
@@ -94,27 +96,47 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*S.PROCESSED_COLUMNS)
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(
+        F.col("col_name") == "Location"
+    ).first()["data_type"]
+
+
 def republish_days(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Replaces only the day partitions ``batch`` has rows for; other days stay as they were.
 
     A NULL day counts as one day.  The write uses dynamic partition overwrite
     on the table's location, then the catalog picks up any new day.
     """
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(
-        F.col("col_name") == "Location"
-    ).first()["data_type"]
     (
         _day_layout(batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.DATE_COLLECTED)
-        .parquet(location)
+        .parquet(_location(spark, table))
     )
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
     return read_published(spark, table)
 
 
+def empty_days(spark: SparkSession, days: Sequence[dt.date | None], table: str) -> None:
+    """Overwrites the partitions of ``days`` with no rows; None is the partition of the NULL day.
+
+    An overwrite by day leaves days alone for which it has no rows, so days that
+    lost their last row need this.
+    """
+    if not days:
+        return
+    location = _location(spark, table)
+    columns = [f for f in S.PROCESSED_SCHEMA.fields if f.name != S.DATE_COLLECTED]
+    nothing = spark.createDataFrame([], StructType(columns))
+    for day in days:
+        value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        nothing.write.mode("overwrite").parquet(f"{location}/{S.DATE_COLLECTED}={value}")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def latest_by_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each non-NULL ``key``, the one record that is greatest by ``order``.
 
@@ -131,10 +153,22 @@ def latest_by_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return ranked.select(key, "_latest.*")
 
 
+DELIVERY_ORDER = ("modification_time", "path", "member_index", "record_index")
+
+
+def arriving_rows(
+    delivered: DataFrame, order: Sequence[str] = DELIVERY_ORDER, key: str = S.ID
+) -> DataFrame:
+    """The rows a merge adds: the newest delivery of each id and every row without one."""
+    raw = list(S.RAW_COLUMNS)
+    winners = latest_by_key(delivered.select(*raw, *order), key, order).select(*raw)
+    return winners.unionByName(delivered.where(F.col(key).isNull()).select(*raw))
+
+
 def upsert_by_id(
     target: DataFrame,
     delivered: DataFrame,
-    order: Sequence[str] = ("modification_time", "path", "member_index", "record_index"),
+    order: Sequence[str] = DELIVERY_ORDER,
     key: str = S.ID,
 ) -> DataFrame:
     """Merges delivered rows into the raw table by id, the newest delivery winning.
@@ -148,9 +182,6 @@ def upsert_by_id(
     ``delivered`` should be materialised (the landing job stages it as
     Parquet), so that Spark knows its size and can choose how to join.
     """
-    raw = list(S.RAW_COLUMNS)
-    winners = latest_by_key(delivered.select(*raw, *order), key, order).select(*raw)
     delivered_ids = delivered.where(F.col(key).isNotNull()).select(key).distinct()
-    untouched = target.select(*raw).join(delivered_ids, key, "left_anti")
-    unkeyed = delivered.where(F.col(key).isNull()).select(*raw)
-    return untouched.unionByName(winners).unionByName(unkeyed)
+    untouched = target.select(*S.RAW_COLUMNS).join(delivered_ids, key, "left_anti")
+    return untouched.unionByName(arriving_rows(delivered, order, key))

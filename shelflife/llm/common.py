@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from shelflife.session import run_folder
 from shelflife.workers import ship_package_code
 
+# Python functions are pickled when a plan is built, so this must come before any operator.
+ship_package_code()
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in shared storage and read it back.
@@ -14,7 +17,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: lost executors do not cause the work behind ``df``
     to run again, and values such as generated row numbers never change.
     """
-    ship_package_code()
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)

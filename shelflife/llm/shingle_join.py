@@ -106,13 +106,13 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.concatenate(owners), np.concatenate(found), least
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
+def parity_sketch(shingles: np.ndarray, bits_each: int = 4) -> bytes:
     """Per bit, whether an odd number of shingles falls on it: differing bits need differing sets.
 
-    The number of bits is a power of two of at least four per shingle, so the
+    The number of bits is a power of two of at least ``bits_each`` per shingle, so the
     halves of a longer sketch can be combined to the sketch of half its length.
     """
-    size = max(8, 1 << (4 * len(shingles) - 1).bit_length())
+    size = max(8, 1 << (bits_each * len(shingles) - 1).bit_length())
     bits = np.bincount((mix(shingles) % _U(size)).astype("int64"), minlength=size) & 1
     return np.packbits(bits.astype(bool)).tobytes()
 
@@ -259,9 +259,10 @@ def _candidate_groups(shared: DataFrame) -> DataFrame:
 
 
 def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``class, n_shingles, sketch, text`` of the wanted ``class, text_key`` rows.
+    """``class, n_shingles, sketch, outline, text`` of the wanted ``class, text_key`` rows.
 
-    The text is kept as it is smaller than its shingles.
+    The outline is a shorter sketch, for a first look at many pairs.  The text is
+    kept as it is smaller than its shingles.
     """
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -273,13 +274,14 @@ def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pd.DataFrame({
                     "class": part["class"], "n_shingles": [len(s) for s in sets],
                     "sketch": [parity_sketch(s) for s in sets],
+                    "outline": [parity_sketch(s, 1) for s in sets],
                     "text": part["text"],
                 })
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     return (
         texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("class", "text")
-        .mapInPandas(collect, "class long, n_shingles long, sketch binary, text string")
+        .mapInPandas(collect, "class long, n_shingles long, sketch binary, outline binary, text string")
     )
 
 
@@ -342,7 +344,7 @@ def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs across components within a group that their sketches do not rule out."""
+    """Pairs across components within a group that their outlines do not rule out."""
     sizes = groups.groupBy("signature").agg(
         F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")
     )
@@ -353,7 +355,7 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("group", F.xxhash64("signature", F.least("part", "other"),
                                         F.greatest("part", "other")))
-        .join(sets.select("class", "n_shingles", "sketch"), "class")
+        .join(sets.select("class", "n_shingles", "outline"), "class")
     )
     tasks = max(1, math.ceil(groups.count() / TASK_ROWS))
 
@@ -373,11 +375,11 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
                 met, fresh = np.unique(np.concatenate([met, *fresh])), []
         i, j = np.divmod(np.unique(np.concatenate([met, *fresh])), len(classes))
         close = within_reach(i, j, held["n_shingles"].to_numpy()[first],
-                             held["sketch"].to_numpy()[first])
+                             held["outline"].to_numpy()[first])
         return pd.DataFrame({"a": classes[i[close]], "b": classes[j[close]]})
 
     return (
-        placed.select("group", "class", "component", "n_shingles", "sketch",
+        placed.select("group", "class", "component", "n_shingles", "outline",
                       F.pmod("group", F.lit(tasks)).alias("task"))
         .groupBy("task").applyInPandas(compare, "a long, b long").distinct()
     )
@@ -411,7 +413,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ends = ends.select(F.col("class").alias("a"), "b").distinct()
     links = links.union(materialize(_verified(_plausible(ends, sets), sets), "links"))
     groups = _open_groups(groups.drop("component"), links)
-    links = links.union(materialize(_verified(_remaining_pairs(groups, sets), sets), "links"))
+    remaining = _plausible(_remaining_pairs(groups, sets), sets)
+    links = links.union(materialize(_verified(remaining, sets), "links"))
 
     reached = materialize(connected_components(links), "components")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")

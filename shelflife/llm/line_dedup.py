@@ -7,8 +7,8 @@ words may vary as well: the rest is cut into thirds and a line belongs to the
 three templates that each leave one third open.
 
 Copies of one document share all their lines without any of them being
-boilerplate.  So a template recurs only if the documents around it differ: the
-longest word of a document, which survives small edits, stands for its content.
+boilerplate.  So a template recurs only if it stands in several groups of
+near-duplicates: all texts that reach each other over similar ones count once.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.llm.common import materialize
+from shelflife.llm.shingle_join import similar_documents
 
 MIN_WORDS = 3
 LEADING_WORDS = 2
 MIN_OPEN_WORDS = 9
-MIN_CONTENTS = 5
-MIN_CONTENT_SHARE = 0.25
+MIN_GROUPS = 5
+MIN_GROUP_SHARE = 0.25
 _DIGIT = re.compile(r"\d")
 
 
@@ -58,12 +59,30 @@ def _text_key() -> list[Column]:
     return [F.xxhash64("text").alias("__text"), F.hash("text").alias("__check")]
 
 
+def _texts_per_template(lines: DataFrame, owner: str) -> DataFrame:
+    """``template, n``: in how many different ``owner`` values each template stands."""
+    return (
+        lines.groupBy("template", owner).agg(F.lit(1).alias("one"))
+        .groupBy("template").agg(F.count("one").alias("n"))
+    )
+
+
+def _groups(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``__text, group`` of the wanted texts; near-duplicates are in one group."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
+        wanted.select(F.col("__text").alias("doc_id")), "doc_id", "left_semi"
+    )
+    return similar_documents(materialize(texts, "texts-with-shared-lines")).select(
+        F.col("doc_id").alias("__text"), F.col("component_id").alias("group")
+    ).distinct()
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``__text, __check, dropped``: the numbers of the lines to drop from each distinct text."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, numbers, counts, contents = [], [], [], []
+            found, numbers, counts = [], [], []
             for text in batch["text"]:
                 before = len(found)
                 for number, line in enumerate(text.split("\n")):
@@ -71,28 +90,28 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
                     found += hashes
                     numbers += [number] * len(hashes)
                 counts.append(len(found) - before)
-                contents.append(_hash(max(text.split(), key=len, default="")))
-            keys = batch[["__text", "__check"]].assign(content=np.asarray(contents, dtype="int64"))
+            keys = batch[["__text", "__check"]]
             yield keys.loc[keys.index.repeat(counts)].assign(
                 line=np.asarray(numbers, dtype="int32"), template=np.asarray(found, dtype="int64")
             )
 
+    docs = docs.where("text IS NOT NULL")
     lines = materialize(
-        docs.where("text IS NOT NULL").select("text", *_text_key()).mapInPandas(
-            parse, "__text long, __check int, line int, template long, content long"
+        docs.select("text", *_text_key()).mapInPandas(
+            parse, "__text long, __check int, line int, template long"
         ),
         "line-templates",
     )
+    shared = _texts_per_template(lines, "__text").where(F.col("n") >= MIN_GROUPS)
+    shared = materialize(lines.join(shared, "template"), "shared-templates")
+    groups = materialize(_groups(docs, shared.select("__text").distinct()), "text-groups")
     recurring = (
-        lines.groupBy("template", "content", "__text").agg(F.lit(1).alias("one"))
-        .groupBy("template", "content").agg(F.count("one").alias("texts"))
-        .groupBy("template").agg(F.count("texts").alias("contents"), F.sum("texts").alias("texts"))
-        .where((F.col("contents") >= MIN_CONTENTS)
-               & (F.col("contents") >= MIN_CONTENT_SHARE * F.col("texts")))
-        .select("template")
+        _texts_per_template(shared.join(groups, "__text"), "group")
+        .where(F.col("n") >= MIN_GROUPS)
+        .select("template", F.col("n").alias("groups"))
     )
     return (
-        lines.join(recurring, "template", "left_semi")
+        shared.join(recurring, "template").where(F.col("groups") >= MIN_GROUP_SHARE * F.col("n"))
         .groupBy("__text", "__check")
         .agg(F.collect_set("line").alias("dropped"))
     )

@@ -101,6 +101,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(own + [copied] * 9))
 
 
+def test_recurring_line_with_the_longest_word_goes(spark):
+    notice = "Read more at https://shop.example/terms-and-conditions-of-our-weekly-letter today"
+    own = [prose(40, 200 + i) for i in range(8)]
+    rows = line_dedup.drop_recurring_lines(documents(spark, [f"{t}\n{notice}" for t in own]))
+    assert {r.doc_id: r.text for r in rows.collect()} == dict(enumerate(own))
+
+
 def test_tokens_and_placement_of_packed_pieces(spark):
     from tokenizers import Tokenizer
 

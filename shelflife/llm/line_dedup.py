@@ -9,6 +9,8 @@ three templates that each leave one third open.
 Copies of one document share all their lines without any of them being
 boilerplate.  So a template recurs only if it stands in several groups of
 near-duplicates: all texts that reach each other over similar ones count once.
+Variable fields are masked before texts are compared, so copies that only differ
+in their own links or numbers are near-duplicates however short they are.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ MIN_OPEN_WORDS = 9
 MIN_GROUPS = 5
 MIN_GROUP_SHARE = 0.25
 _DIGIT = re.compile(r"\d")
+_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
 def templates(line: str) -> list[str]:
@@ -71,7 +74,7 @@ def _groups(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``__text, group`` of the wanted texts; near-duplicates are in one group."""
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
         wanted.select(F.col("__text").alias("doc_id")), "doc_id", "left_semi"
-    )
+    ).withColumn("text", F.regexp_replace("text", _FIELD, "<*>"))
     return similar_documents(materialize(texts, "texts-with-shared-lines")).select(
         F.col("doc_id").alias("__text"), F.col("component_id").alias("group")
     ).distinct()

@@ -108,6 +108,16 @@ def test_recurring_line_with_the_longest_word_goes(spark):
     assert {r.doc_id: r.text for r in rows.collect()} == dict(enumerate(own))
 
 
+def test_copies_with_their_own_long_token_stay(spark):
+    # The session ids are made up for the test.
+    tokens = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(8)]
+    short = [f"{prose(12, 300)} {t} {prose(12, 301)}\n{prose(9, 302)}" for t in tokens]
+    words = ["".join(random.Random(i).choices("abcdef", k=40)) for i in range(8)]
+    long = [f"{prose(60, 303)}\n{prose(20, 304)} {w} {prose(20, 305)}" for w in words]
+    rows = line_dedup.drop_recurring_lines(documents(spark, short + long)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(short + long))
+
+
 def test_tokens_and_placement_of_packed_pieces(spark):
     from tokenizers import Tokenizer
 

@@ -7,10 +7,12 @@ words may vary as well: the rest is cut into thirds and a line belongs to the
 three templates that each leave one third open.
 
 Copies of one document share all their lines without any of them being
-boilerplate.  So a template recurs only if it stands in several groups of
-near-duplicates: all texts that reach each other over similar ones count once.
-Variable fields are masked before texts are compared, so copies that only differ
-in their own links or numbers are near-duplicates however short they are.
+boilerplate.  So a template recurs only if it stands in several groups of texts
+that are no copies of each other: two for long lines, five for short ones, which
+may agree by chance.  Every text is compared with the first one of each template
+it has.  They are copies if they are alike as a whole, or if they still are
+without the lines they share: edited copies are, texts with the same notice are not.
+If nothing else is left of one of them, half of the whole must be alike.
 """
 
 from __future__ import annotations
@@ -25,13 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.llm.common import materialize
-from shelflife.llm.shingle_join import similar_documents
+from shelflife.llm.components import connected_components
+from shelflife.llm.shingle_join import similar
+from shelflife.llm.shingles import Shingler
 
 MIN_WORDS = 3
 LEADING_WORDS = 2
 MIN_OPEN_WORDS = 9
 MIN_GROUPS = 5
-MIN_GROUP_SHARE = 0.25
+MIN_GROUPS_LONG = 2
+MIN_REST_ALIKE = 0.3
+MIN_WHOLE_ALIKE = 0.5
+PAIRS_PER_BLOCK = 500
 _DIGIT = re.compile(r"\d")
 _FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 
@@ -62,59 +69,110 @@ def _text_key() -> list[Column]:
     return [F.xxhash64("text").alias("__text"), F.hash("text").alias("__check")]
 
 
-def _texts_per_template(lines: DataFrame, owner: str) -> DataFrame:
-    """``template, n``: in how many different ``owner`` values each template stands."""
+def _frequent(lines: DataFrame, owner: str) -> DataFrame:
+    """The templates that stand in as many different ``owner`` values as they need, with the first."""
     return (
-        lines.groupBy("template", owner).agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("one").alias("n"))
+        lines.groupBy("template", "needed", owner).agg(F.lit(1).alias("one"))
+        .groupBy("template", "needed").agg(F.count("one").alias("n"), F.min(owner).alias("first"))
+        .where("n >= needed").select("template", "first")
     )
 
 
-def _groups(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``__text, group`` of the wanted texts; near-duplicates are in one group."""
-    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
-        wanted.select(F.col("__text").alias("doc_id")), "doc_id", "left_semi"
-    ).withColumn("text", F.regexp_replace("text", _FIELD, "<*>"))
-    return similar_documents(materialize(texts, "texts-with-shared-lines")).select(
-        F.col("doc_id").alias("__text"), F.col("component_id").alias("group")
-    ).distinct()
+def _without_shared(a: str, b: str) -> tuple[str, str]:
+    """Both texts without the lines that have a template in common."""
+    sides = [[(line, set(templates(line)) or {line}) for line in text.split("\n")]
+             for text in (a, b)]
+    known = [set().union(*(found for _, found in side)) for side in sides]
+    return tuple(
+        "\n".join(line for line, found in side if found.isdisjoint(other))
+        for side, other in zip(sides, reversed(known), strict=True)
+    )
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``__text, __check, dropped``: the numbers of the lines to drop from each distinct text."""
+def _copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of texts that are copies of each other, edited ones included."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
+        for batch in batches:
+            for start in range(0, len(batch), PAIRS_PER_BLOCK):
+                part = batch[start : start + PAIRS_PER_BLOCK]
+                held = dict(zip(part["a"], part["x"], strict=True))
+                held |= dict(zip(part["b"], part["y"], strict=True))
+                sets = dict(zip(held, shingler.sets(held.values()), strict=True))
+                good = np.asarray([similar(sets[a], sets[b])
+                                   for a, b in zip(part["a"], part["b"], strict=True)])
+                # Texts without any common shingle cannot be alike in part either.
+                open_ = [k for k in np.flatnonzero(~good) if len(np.intersect1d(
+                    sets[part["a"].iloc[k]], sets[part["b"].iloc[k]], assume_unique=True))]
+                rests = [t for k in open_
+                         for t in _without_shared(part["x"].iloc[k], part["y"].iloc[k])]
+                found = shingler.sets(rests)
+                for k, a, b in zip(open_, found, found, strict=False):
+                    least = MIN_REST_ALIKE
+                    if not len(a) or not len(b):
+                        a, b = sets[part["a"].iloc[k]], sets[part["b"].iloc[k]]
+                        least = MIN_WHOLE_ALIKE
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    good[k] = common >= least * (len(a) + len(b) - common)
+                yield part.loc[good, ["a", "b"]]
+
+    left = texts.select(F.col("__text").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("__text").alias("b"), F.col("text").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(
+        check, "a long, b long"
+    )
+
+
+def _line_templates(docs: DataFrame) -> DataFrame:
+    """``__text, __check, line, template, needed`` of every line that has a template."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, numbers, counts = [], [], []
+            found, numbers, needed, counts = [], [], [], []
             for text in batch["text"]:
                 before = len(found)
                 for number, line in enumerate(text.split("\n")):
                     hashes = [_hash(t) for t in templates(line)]
                     found += hashes
                     numbers += [number] * len(hashes)
+                    needed += [MIN_GROUPS_LONG if len(hashes) > 1 else MIN_GROUPS] * len(hashes)
                 counts.append(len(found) - before)
             keys = batch[["__text", "__check"]]
             yield keys.loc[keys.index.repeat(counts)].assign(
-                line=np.asarray(numbers, dtype="int32"), template=np.asarray(found, dtype="int64")
+                line=np.asarray(numbers, dtype="int32"), template=np.asarray(found, dtype="int64"),
+                needed=np.asarray(needed, dtype="int32"),
             )
 
+    return docs.select("text", *_text_key()).mapInPandas(
+        parse, "__text long, __check int, line int, template long, needed int"
+    )
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """``__text, __check, dropped``: the numbers of the lines to drop from each distinct text."""
     docs = docs.where("text IS NOT NULL")
-    lines = materialize(
-        docs.select("text", *_text_key()).mapInPandas(
-            parse, "__text long, __check int, line int, template long"
-        ),
-        "line-templates",
+    lines = materialize(_line_templates(docs), "line-templates")
+    shared = materialize(lines.join(_frequent(lines, "__text"), "template"), "shared-templates")
+    pairs = materialize(
+        shared.where("__text <> first").select(F.col("__text").alias("a"), F.col("first").alias("b"))
+        .distinct(),
+        "text-pairs",
+    )
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("__text")).distinct()
+    texts = materialize(
+        docs.select(F.xxhash64("text").alias("__text"), "text").join(wanted, "__text", "left_semi")
+        .dropDuplicates(["__text"]).withColumn("text", F.regexp_replace("text", _FIELD, "<*>")),
+        "texts-with-shared-lines",
+    )
+    groups = materialize(
+        connected_components(materialize(_copies(pairs, texts), "copies")), "text-groups"
     )
-    shared = _texts_per_template(lines, "__text").where(F.col("n") >= MIN_GROUPS)
-    shared = materialize(lines.join(shared, "template"), "shared-templates")
-    groups = materialize(_groups(docs, shared.select("__text").distinct()), "text-groups")
-    recurring = (
-        _texts_per_template(shared.join(groups, "__text"), "group")
-        .where(F.col("n") >= MIN_GROUPS)
-        .select("template", F.col("n").alias("groups"))
+    grouped = shared.drop("first").join(groups, F.col("__text") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("component", "__text")
     )
     return (
-        shared.join(recurring, "template").where(F.col("groups") >= MIN_GROUP_SHARE * F.col("n"))
+        shared.join(_frequent(grouped, "group").select("template"), "template", "left_semi")
         .groupBy("__text", "__check")
         .agg(F.collect_set("line").alias("dropped"))
     )

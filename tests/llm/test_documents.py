@@ -118,6 +118,21 @@ def test_copies_with_their_own_long_token_stay(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(short + long))
 
 
+def test_passages_of_two_texts_go_and_many_copies_shield_none(spark):
+    passage, notice = prose(30, 400), prose(15, 401)
+    own = [prose(40, 410 + i) for i in range(8)]
+    article = [prose(12, 420 + i) for i in range(8)]
+    edited = []
+    for i in range(40):
+        lines = [line.split() for line in article]
+        for k in range(3):
+            lines[(i + k) % 8][5] = WORDS[i + k]
+        edited.append("\n".join(map(" ".join, lines)))
+    texts = [f"{t}\n{passage}" for t in own[:2]] + [f"{t}\n{notice}" for t in own[2:] + edited]
+    rows = line_dedup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(own + edited))
+
+
 def test_tokens_and_placement_of_packed_pieces(spark):
     from tokenizers import Tokenizer
 

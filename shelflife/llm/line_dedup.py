@@ -2,9 +2,10 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of
 words, then the leading words, then the constant part of the rest.  Words with
-a digit are variable fields.  In longer lines up to a third of the remaining
-words may vary as well: the rest is cut into thirds and a line belongs to the
-three templates that each leave one third open.
+a digit are variable fields.  Other words may vary as well.  In longer lines the
+rest is cut into thirds and a line belongs to the three templates that each leave
+one third open.  Shorter lines with equal leading words share a template if they
+agree in most positions.
 
 Copies of one document share all their lines without any of them being
 boilerplate.  So a template recurs only if it stands in several groups of texts
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -60,6 +62,22 @@ def templates(line: str) -> list[str]:
     return [head + " ".join(parts[:k] + ["<*>"] + parts[k + 1 :]) for k in range(3)]
 
 
+def openings(words: list[str]) -> list[str]:
+    """The templates of a short line that keep the leading words and just over half of all words.
+
+    One word behind the leading ones is kept at least.
+    """
+    rest = range(LEADING_WORDS, len(words))
+    n_open = min((len(words) - 1) // 2, len(rest) - 1)
+    found = []
+    for places in combinations(rest, n_open):
+        opened = list(words)
+        for k in places:
+            opened[k] = "<*>"
+        found.append(f"{len(words)} {' '.join(opened)}")
+    return found
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
@@ -69,12 +87,12 @@ def _text_key() -> list[Column]:
     return [F.xxhash64("text").alias("__text"), F.hash("text").alias("__check")]
 
 
-def _frequent(lines: DataFrame, owner: str) -> DataFrame:
-    """The templates that stand in as many different ``owner`` values as they need, with the first."""
+def _frequent(lines: DataFrame, owner: str, key: str = "template") -> DataFrame:
+    """The keys that stand in as many different ``owner`` values as they need."""
     return (
-        lines.groupBy("template", "needed", owner).agg(F.lit(1).alias("one"))
-        .groupBy("template", "needed").agg(F.count("one").alias("n"), F.min(owner).alias("first"))
-        .where("n >= needed").select("template", "first")
+        lines.groupBy(key, "needed", owner).agg(F.lit(1).alias("one"))
+        .groupBy(key, "needed").agg(F.count("one").alias("n"))
+        .where("n >= needed").select(key)
     )
 
 
@@ -125,38 +143,60 @@ def _copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """``__text, __check, line, template, needed`` of every line that has a template."""
+    """``__text, __check, line, template, needed, leaf, words`` of every line that has a template.
+
+    ``leaf`` and ``words`` are those of short lines, with masked fields; NULL for longer ones.
+    """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, numbers, needed, counts = [], [], [], []
+            rows, counts = [], []
             for text in batch["text"]:
-                before = len(found)
+                before = len(rows)
                 for number, line in enumerate(text.split("\n")):
-                    hashes = [_hash(t) for t in templates(line)]
-                    found += hashes
-                    numbers += [number] * len(hashes)
-                    needed += [MIN_GROUPS_LONG if len(hashes) > 1 else MIN_GROUPS] * len(hashes)
-                counts.append(len(found) - before)
+                    found = templates(line)
+                    if len(found) == 1:
+                        size, *words = found[0].split(" ")
+                        leaf = _hash(" ".join([size, *words[:LEADING_WORDS]]))
+                        rows.append((number, _hash(found[0]), MIN_GROUPS, leaf, " ".join(words)))
+                    else:
+                        rows += [(number, _hash(t), MIN_GROUPS_LONG, None, None) for t in found]
+                counts.append(len(rows) - before)
             keys = batch[["__text", "__check"]]
-            yield keys.loc[keys.index.repeat(counts)].assign(
-                line=np.asarray(numbers, dtype="int32"), template=np.asarray(found, dtype="int64"),
-                needed=np.asarray(needed, dtype="int32"),
-            )
+            keys = keys.loc[keys.index.repeat(counts)].reset_index(drop=True)
+            found = pd.DataFrame(rows, columns=["line", "template", "needed", "leaf", "words"])
+            yield keys.join(found.astype({"leaf": "Int64"}))
 
     return docs.select("text", *_text_key()).mapInPandas(
-        parse, "__text long, __check int, line int, template long, needed int"
+        parse, "__text long, __check int, line int, template long, needed int, leaf long, words string"
     )
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``__text, __check, dropped``: the numbers of the lines to drop from each distinct text."""
-    docs = docs.where("text IS NOT NULL")
-    lines = materialize(_line_templates(docs), "line-templates")
-    shared = materialize(lines.join(_frequent(lines, "__text"), "template"), "shared-templates")
+def _opened(lines: DataFrame) -> DataFrame:
+    """``__text, __check, line, template, needed`` with the open templates of short lines."""
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [[_hash(t) for t in openings(words.split(" "))] for words in batch["words"]]
+            yield batch.drop(columns="words").assign(template=found).explode("template").astype(
+                {"template": "int64"})
+
+    columns = ["__text", "__check", "line", "template", "needed"]
+    short = lines.where("leaf IS NOT NULL")
+    return (
+        short.join(_frequent(short, "__text", "leaf"), "leaf", "left_semi")
+        .select(*columns, "words")
+        .mapInPandas(expand, "__text long, __check int, line int, needed int, template long")
+        .select(*columns).union(lines.where("leaf IS NULL").select(*columns))
+    )
+
+
+def _text_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node, component`` of the texts that have copies."""
+    first = lines.groupBy("template").agg(F.min("__text").alias("b"))
     pairs = materialize(
-        shared.where("__text <> first").select(F.col("__text").alias("a"), F.col("first").alias("b"))
-        .distinct(),
+        lines.select("template", F.col("__text").alias("a")).join(first, "template")
+        .where("a <> b").select("a", "b").distinct(),
         "text-pairs",
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("__text")).distinct()
@@ -165,14 +205,23 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["__text"]).withColumn("text", F.regexp_replace("text", _FIELD, "<*>")),
         "texts-with-shared-lines",
     )
-    groups = materialize(
-        connected_components(materialize(_copies(pairs, texts), "copies")), "text-groups"
+    return connected_components(materialize(_copies(pairs, texts), "copies"))
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """``__text, __check, dropped``: the numbers of the lines to drop from each distinct text."""
+    docs = docs.where("text IS NOT NULL")
+    lines = materialize(_line_templates(docs), "line-templates")
+    groups = materialize(_text_groups(docs, lines), "text-groups")
+    opened = materialize(_opened(lines), "open-templates")
+    shared = materialize(
+        opened.join(_frequent(opened, "__text"), "template", "left_semi"), "shared-templates"
     )
-    grouped = shared.drop("first").join(groups, F.col("__text") == F.col("node"), "left").withColumn(
+    grouped = shared.join(groups, F.col("__text") == F.col("node"), "left").withColumn(
         "group", F.coalesce("component", "__text")
     )
     return (
-        shared.join(_frequent(grouped, "group").select("template"), "template", "left_semi")
+        shared.join(_frequent(grouped, "group"), "template", "left_semi")
         .groupBy("__text", "__check")
         .agg(F.collect_set("line").alias("dropped"))
     )

@@ -133,6 +133,16 @@ def test_passages_of_two_texts_go_and_many_copies_shield_none(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(own + edited))
 
 
+def test_short_lines_with_names_go(spark):
+    # The names are made up for the test.
+    people = ["Alice", "Bob", "Carla", "Dirk", "Eve", "Frank"]
+    topics = ["Sports", "News", "Travel", "Food", "Music", "Art"]
+    own = [prose(40, 500 + i) for i in range(6)]
+    texts = [f"Posted by {p} in {s}\n{t}" for p, s, t in zip(people, topics, own, strict=True)]
+    rows = line_dedup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(own))
+
+
 def test_tokens_and_placement_of_packed_pieces(spark):
     from tokenizers import Tokenizer
 

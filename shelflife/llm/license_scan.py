@@ -1,14 +1,19 @@
 """Find licence texts and notices by the Dice coefficient over word bigrams.
 
-Every line and every paragraph of a document is normalised (lower case, words
-of letters and digits) and compared with licence templates.  With threshold t,
-a passage of b bigrams can only match a template of m bigrams if
-t*m/(2-t) <= b <= (2-t)*m/t, so most passages and templates are never compared.
+A text is normalised (lower case, words of letters and digits) and read as one
+run of words, so a notice is found on its own line, over several lines or within
+a sentence.  With threshold t, a passage can only match a template of m bigrams
+if it holds at least t*m/(2-t) of them.  So each template has a few rare bigrams
+of which a match must hold one; texts with none of them are done after a single
+search.  In the others, every run of words that starts and ends with a bigram of
+the template is compared with it, within the sizes that can match.  Of passages
+that overlap, the one with most bigrams in common counts.
 All of it is built-in column work inside one scan: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -51,20 +56,32 @@ TEMPLATES = [
 ]
 
 
+_COMMON = set("a all and any are at be by following for from in is it may not of on or that the this "
+              "to under with without you".split())
+
+
 def _template_bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
-def _bigrams(passage: Column) -> Column:
-    """Distinct word bigrams of a normalised passage."""
-    words = F.split(F.btrim(passage, F.lit(" \n")), "[ \n]+")
-    return F.transform(
-        F.array(words),
-        lambda w: F.array_distinct(F.array_compact(
-            F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
-        )),
-    )[0]
+def _least_common(size: int, min_dice: float) -> int:
+    """How many bigrams of a template of ``size`` bigrams any match holds at least."""
+    return math.ceil(min_dice * size / (2 - min_dice) - 1e-9)
+
+
+def _any_anchor(templates: list[list[str]], min_dice: float) -> str:
+    """A pattern that every text with a match fits: so many rare bigrams that none can lack all."""
+    seconds: dict[str, set[str]] = {}
+    for grams in templates:
+        rare = sorted(grams, key=lambda g: (sum(w in _COMMON for w in g.split()), -len(g), g))
+        for gram in rare[: len(grams) - _least_common(len(grams), min_dice) + 1]:
+            first, second = gram.split()
+            seconds.setdefault(first, set()).add(second)
+    letters: dict[str, list[str]] = {}
+    for first, found in sorted(seconds.items()):
+        letters.setdefault(first[0], []).append(f"{first[1:]} (?:{'|'.join(sorted(found))})")
+    return " (?:" + "|".join(f"{c}(?:{'|'.join(rest)})" for c, rest in letters.items()) + ") "
 
 
 def find_licenses(
@@ -80,37 +97,62 @@ def find_licenses(
     known = [(name, grams) for name, text in templates if (grams := _template_bigrams(text))]
     library = F.array(*[
         F.struct(F.lit(name).alias("license"), F.lit(grams).alias("grams"),
-                 F.lit(len(grams)).alias("size"))
+                 F.lit(len(grams)).alias("size"),
+                 F.lit(_least_common(len(grams), min_dice)).alias("least"))
         for name, grams in known
     ])
     ratio = (2 - min_dice) / min_dice
-    least = min(len(grams) for _, grams in known) / ratio
-    most = max(len(grams) for _, grams in known) * ratio
-
-    def near(grams: Column) -> Column:
-        """(dice, license) of the best template for a passage."""
-        sized = F.filter(library, lambda t: (F.size(grams) * ratio >= t["size"])
-                         & (F.size(grams) <= t["size"] * ratio))
-        return F.array_max(F.transform(sized, lambda t: F.struct(
-            (2.0 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + t["size"]))
-            .alias("dice"),
-            t["license"].alias("license"),
-        )))
-
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
-    paragraphs = F.filter(F.split("plain", r"\n ?\n"), lambda p: F.contains(p, F.lit("\n")))
-
-    def comparable(grams: Column) -> Column:
-        return (F.size(grams) >= least) & (F.size(grams) <= most)
 
+    def matches(template: Column) -> Column:
+        """The passages that match a template, from the ``grams`` of a text and their places."""
+        places = F.filter("places", lambda k: F.array_contains(
+            template["grams"], F.element_at("grams", k)))
+
+        def from_start(start: Column, ends: Column) -> Column:
+            near = F.filter(ends, lambda end: (end - start + 1 >= template["least"])
+                            & (end - start + 1 <= template["size"] * ratio))
+
+            def compared(end: Column) -> Column:
+                passage = F.array_distinct(F.slice("grams", start, end - start + 1))
+                common = F.size(F.array_intersect(passage, template["grams"]))
+                return F.struct(
+                    common.alias("common"),
+                    (2.0 * common / (F.size(passage) + template["size"])).alias("dice"),
+                    template["license"].alias("license"), start.alias("start"), end.alias("end"),
+                )
+
+            return F.filter(F.transform(near, compared), lambda m: m["dice"] >= min_dice)
+
+        return F.flatten(F.transform(
+            F.array(places), lambda ends: F.flatten(F.transform(
+                ends, lambda start: F.array_compact(F.array(F.array_max(from_start(start, ends))))
+            ))
+        ))
+
+    kind = "array<struct<common:int,dice:double,license:string,start:int,end:int>>"
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    anchor = _any_anchor([grams for _, grams in known], min_dice)
+    words = F.split(F.btrim("plain"), " +")
     matched = (
         docs.select("doc_id", plain.alias("plain"))
-        .select("doc_id", F.concat(F.split("plain", "\n"), paragraphs).alias("passages"))
-        .select("doc_id", F.filter(F.transform("passages", _bigrams), comparable).alias("passages"))
-        .select("doc_id", F.filter(F.transform("passages", near),
-                                   lambda m: m["dice"] >= min_dice).alias("found"))
-        .withColumn("found", F.coalesce("found", F.array().cast(
-            "array<struct<dice:double,license:string>>")))
+        .select("doc_id", F.when(F.col("plain").rlike(anchor), words).alias("words"))
+        .select("doc_id", F.zip_with(
+            F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")),
+            lambda a, b: F.concat(a, F.lit(" "), b)).alias("grams"))
+        .select("doc_id", "grams", F.when(F.col("grams").isNotNull(), F.sequence(
+            F.lit(1), F.size("grams"))).alias("places"),
+            F.when(F.col("grams").isNotNull(), F.filter(library, lambda t: F.size(
+                F.array_intersect("grams", t["grams"])) >= t["least"])).alias("near"))
+        .select("doc_id", F.flatten(F.transform("near", matches)).cast(kind).alias("found"))
+        .select("doc_id", F.aggregate(
+            F.reverse(F.array_sort("found")), F.array().cast(kind),
+            lambda kept, m: F.when(
+                F.exists(kept, lambda k: (k["start"] <= m["end"]) & (m["start"] <= k["end"])), kept
+            ).otherwise(F.concat(kept, F.array(m)))).alias("found"))
+        .select("doc_id", F.coalesce(
+            F.transform("found", lambda m: F.struct(m["dice"].alias("dice"),
+                                                    m["license"].alias("license"))),
+            F.array().cast("array<struct<dice:double,license:string>>")).alias("found"))
     )
     best = F.array_max("found")
     return matched.select(

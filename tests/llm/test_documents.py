@@ -204,6 +204,16 @@ def test_licences_within_longer_texts(spark):
     assert [(r.license, r.dice) for r in rows.collect()] == [("MIT", 1.0), (None, 0.0), (None, 0.0)]
 
 
+def test_licences_within_lines(spark):
+    mit = next(t for name, t in license_scan.TEMPLATES if name == "MIT" and len(t) > 100)
+    texts = ["Copyright 2024 Foo. All rights reserved.",
+             f"{prose(30, 1)}. Released under the MIT License. {prose(30, 2)}",
+             f"{prose(9, 3)} {mit} {prose(200, 4)} Licensed under CC BY 4.0. {prose(5, 5)}"]
+    rows = license_scan.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.dice, r.n_passages, r.licenses) for r in rows] == [
+        (1.0, 1, ["all-rights-reserved"]), (1.0, 1, ["MIT"]), (1.0, 2, ["CC-BY-4.0", "MIT"])]
+
+
 def test_languages_of_unseen_texts(spark):
     letters = {"aa": "abcde ", "bb": "cdefg ", "cc": "éèçab "}
     rows = [(i, "".join(random.Random(i).choices(letters[k], k=200)), k)

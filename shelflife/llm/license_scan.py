@@ -7,7 +7,8 @@ if it holds at least t*m/(2-t) of them.  So each template has a few rare bigrams
 of which a match must hold one; texts with none of them are done after a single
 search.  In the others, every run of words that starts and ends with a bigram of
 the template is compared with it, within the sizes that can match.  Of passages
-that overlap, the one with most bigrams in common counts.
+that overlap, the one with most common bigrams less the differing ones counts, so a
+longer text wins over its own first part and a version over its neighbours.
 All of it is built-in column work inside one scan: nothing is shuffled.
 """
 
@@ -21,6 +22,22 @@ from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met: 1. Redistributions of source code must retain "
+    "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_GNU = [("GPL", "General", ["2.0", "3.0"]), ("LGPL", "Lesser General", ["2.1", "3.0"]),
+        ("AGPL", "Affero General", ["3.0"])]
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
 #: Licence notices and the operative paragraphs of short licences, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -34,6 +51,8 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted, provided that the above copyright notice and this "
             "permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+             "or without fee is hereby granted."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted provided that the following conditions are met:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -53,6 +72,35 @@ TEMPLATES = [
                 "2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "All rights reserved."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + " 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of "
+                "the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of "
+                "the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no "
+             "event will the authors be held liable for any damages arising from the use of this "
+             "software."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    *[(f"{name}-{version}", text.format(kind=kind, version=version.removesuffix(".0")))
+      for name, kind, versions in _GNU for version in versions for text in (
+          "Licensed under the GNU {kind} Public License, version {version}.",
+          "This work is licensed under the GNU {kind} Public License, version {version}.",
+          "is free software: you can redistribute it and/or modify it under the terms of the GNU "
+          "{kind} Public License as published by the Free Software Foundation, either version "
+          "{version} of the License, or (at your option) any later version.")],
+    *[(f"CC-{code}-{version}", text)
+      for code, kind in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"),
+                                                                 ("4.0", "International"))
+      for text in (f"Licensed under CC {code} {version}.",
+                   f"This work is licensed under a Creative Commons {kind} {version} {scope} "
+                   "License.")],
 ]
 
 
@@ -116,7 +164,7 @@ def find_licenses(
                 passage = F.array_distinct(F.slice("grams", start, end - start + 1))
                 common = F.size(F.array_intersect(passage, template["grams"]))
                 return F.struct(
-                    common.alias("common"),
+                    (3 * common - F.size(passage) - template["size"]).alias("lead"),
                     (2.0 * common / (F.size(passage) + template["size"])).alias("dice"),
                     template["license"].alias("license"), start.alias("start"), end.alias("end"),
                 )
@@ -129,7 +177,7 @@ def find_licenses(
             ))
         ))
 
-    kind = "array<struct<common:int,dice:double,license:string,start:int,end:int>>"
+    kind = "array<struct<lead:int,dice:double,license:string,start:int,end:int>>"
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     anchor = _any_anchor([grams for _, grams in known], min_dice)
     words = F.split(F.btrim("plain"), " +")

@@ -214,6 +214,17 @@ def test_licences_within_lines(spark):
         (1.0, 1, ["all-rights-reserved"]), (1.0, 1, ["MIT"]), (1.0, 2, ["CC-BY-4.0", "MIT"])]
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    names, notices = zip(*license_scan.TEMPLATES, strict=True)
+    gpl2 = ("This program is free software; you can redistribute it and/or modify it under the terms "
+            "of the GNU General Public License as published by the Free Software Foundation; either "
+            "version 2 of the License, or (at your option) any later version.")
+    texts = [f"{prose(9, i)} {t} {prose(9, i + 1)}" for i, t in enumerate([*notices, gpl2])]
+    rows = license_scan.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[name] for name in [*names, "GPL-2.0"]]
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "BSD-3-Clause", "CC-BY-SA-4.0"} <= set(names)
+
+
 def test_languages_of_unseen_texts(spark):
     letters = {"aa": "abcde ", "bb": "cdefg ", "cc": "éèçab "}
     rows = [(i, "".join(random.Random(i).choices(letters[k], k=200)), k)

@@ -17,9 +17,12 @@ from shelflife.llm import (
     line_dedup,
     mixing,
     packing,
+    quality_rules,
+    resampling,
     secret_scan,
     shingle_join,
     toxicity,
+    vector_codes,
     vector_dedup,
 )
 
@@ -128,3 +131,22 @@ def search_nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code")
     )
     return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of every document, and whether the rules keep it."""
+    return quality_rules.judge(_table(spark, data_dir, "documents")).select(
+        "row.doc_id", *quality_rules.MEASURES, "base_failed", "broken", "kept"
+    )
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the 5% drawn by it."""
+    return resampling.resample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight half-byte codes, with the error that the codes leave."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings")).drop("label")

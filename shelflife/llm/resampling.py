@@ -181,7 +181,9 @@ def resample(
     empty table is allowed.
     """
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
-    scored = document_weights(docs, gains).withColumn("score", F.col("weight") + gumbel_noise(seed))
+    # A range sort reads its input twice, so the weights are stored first.
+    weights = materialize(document_weights(docs, gains), "document-weights")
+    scored = weights.withColumn("score", F.col("weight") + gumbel_noise(seed))
     return _ranked(scored, percent, min_words)
 
 

@@ -11,6 +11,7 @@ fresh folder under the session's checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife import schema as S
 from shelflife.operators import association as A
@@ -29,6 +30,7 @@ from shelflife.plans import refresh as RF
 from shelflife.session import run_folder, unique_name
 from shelflife.sources import landing as L
 from shelflife.sources import tables as T
+from shelflife.sources import versions as V
 from shelflife.streaming import jobs as ST
 
 RAW = "discarded_items"
@@ -337,6 +339,20 @@ def publish_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.publish(spark, processed_uri, table, f"{root}/warehouse/{table}")
 
 
+def publish_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the warehouse table by the cleaned raw rows in one step; returns both versions."""
+    table = unique_name("food_waste")
+    root = f"{run_folder(spark, 'publish-versions')}/{table}"
+    numbers = [
+        V.publish_version(spark, rows, table, root)
+        for rows in (published_items(spark, data_dir), cleaned_items(spark, data_dir))
+    ]
+    old, new = [
+        V.read_version(spark, table, n).select(F.lit(n).alias("version"), "*") for n in numbers
+    ]
+    return old.union(new)
+
+
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the published day-partitioned table, through every zone."""
     table = unique_name("food_waste")

@@ -34,13 +34,12 @@ def drop_columns(df: DataFrame, columns: Iterable[str] = S.UNUSED_COLUMNS) -> Da
 def date_length_ok(df: DataFrame, columns: Sequence[str] = S.DATE_COLUMNS) -> Column:
     """Predicate of the job's date check: every date column is exactly ten characters.
 
-    A column that is already typed as a date was checked and parsed earlier and
-    passes, which makes cleaning an already-cleaned table a no-op.
+    NULL fails whatever the column's type, so cleaning a cleaned table again
+    removes the rows in which a date could not be parsed, and nothing else.
     """
     cond = F.lit(True)
     for c in columns:
-        if not isinstance(_dtype(df, c), T.DateType):
-            cond = cond & D.has_ten_chars(c)
+        cond = cond & D.has_ten_chars(c)
     return cond
 
 

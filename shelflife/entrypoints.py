@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from shelflife import schema as S
 from shelflife.operators import association as A
+from shelflife.operators import baskets as B
 from shelflife.operators import classify as CL
 from shelflife.operators import cleaning as C
+from shelflife.operators import dependencies as DP
+from shelflife.operators import drift as DR
 from shelflife.operators import history as H
+from shelflife.operators import hot_spots as HS
 from shelflife.operators import profiling as P
 from shelflife.operators import quality as Q
 from shelflife.operators import reports as R
@@ -27,10 +31,13 @@ from shelflife.plans import dashboard as D
 from shelflife.plans import dashboard_model as DM
 from shelflife.plans import jobs as J
 from shelflife.plans import refresh as RF
+from shelflife.plans import summaries as SM
 from shelflife.session import run_folder, unique_name
+from shelflife.sources import clustered as CS
 from shelflife.sources import landing as L
 from shelflife.sources import tables as T
 from shelflife.sources import versions as V
+from shelflife.streaming import closing as CD
 from shelflife.streaming import jobs as ST
 
 RAW = "discarded_items"
@@ -388,6 +395,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.refresh_warehouse(spark, landing_listing(spark, data_dir), store)
 
 
+def refresh_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the delivered files and updates the stored summaries of the days they change."""
+    root = run_folder(spark, "summaries")
+    store = RF.Store(f"{root}/store", unique_name("food_waste"))
+    RF.start_store(raw_items(spark, data_dir), store)
+    SM.start_summaries(spark, store, f"{root}/summaries")
+    return SM.refresh_summaries(spark, landing_listing(spark, data_dir), store, f"{root}/summaries")
+
+
+def cluster_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the warehouse rows so that a lookup by store, product or day reads few files."""
+    uri = run_folder(spark, "clustered")
+    return CS.write_clustered(published_items(spark, data_dir), uri)
+
+
 def raw_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each item across deliveries, with the time it was valid."""
     staging = f"{run_folder(spark, 'history')}/delivered"
@@ -467,6 +489,14 @@ def stream_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.read_latest(spark, f"{root}/result", ST.AUDIT_SCHEMA)
 
 
+def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals from a restartable stream that closes days after 30 days; later rows are set aside."""
+    root = run_folder(spark, "stream-close")
+    listing = ST.read_listing_stream(spark, data_dir, file_glob=f"{LANDING}.parquet")
+    CD.close_days_stream(listing, f"{root}/result", f"{root}/checkpoint")
+    return CD.daily_totals(spark, f"{root}/result")
+
+
 # --- dashboard, product families and food-type prediction -----------------------------
 
 
@@ -528,3 +558,26 @@ def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def dollar_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows whose dollar value is missing, zero, negative, very high or fine."""
     return Q.dollar_value_quality(raw_items(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and category column, whether its mix differs from all earlier deliveries."""
+    return DR.delivery_drift(L.landed_records(landing_listing(spark, data_dir)))
+
+
+# --- patterns in the warehouse table ----------------------------------------------------
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest sets of columns that identify a row or decide another column."""
+    return DP.column_dependencies(published_items(spark, data_dir))
+
+
+def products_wasted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that stores throw out together on the same day, against chance."""
+    return B.products_wasted_together(published_items(spark, data_dir))
+
+
+def pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where discarded items pile up."""
+    return HS.pickup_hot_spots(published_items(spark, data_dir))

@@ -43,6 +43,20 @@ class Store:
         return f"{self.root}/staging/run={run}/{name}"
 
 
+def last_run(spark: SparkSession, store: Store) -> int:
+    """Number of the last complete run, 0 for a new store."""
+    merged = spark.read.schema(MERGED_FILES_DDL).parquet(store.merged_files_uri)
+    return merged.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+
+
+def changed_days(spark: SparkSession, store: Store, runs: range) -> DataFrame:
+    """The days that ``runs`` rewrote in the warehouse table, as ``date_collected``."""
+    found = spark.createDataFrame([], f"{S.DATE_COLLECTED} date")
+    for run in runs:
+        found = found.union(spark.read.schema(found.schema).parquet(store.staging_uri(run, "days")))
+    return found.distinct()
+
+
 def start_store(raw: DataFrame, store: Store) -> DataFrame:
     """Fills a new store from the raw table: run 0, with no files merged yet."""
     spark = raw.sparkSession
@@ -65,7 +79,7 @@ def refresh_warehouse(spark: SparkSession, listing: DataFrame, store: Store) ->
     several runs must come in order of their time and path.
     """
     merged = spark.read.schema(MERGED_FILES_DDL).parquet(store.merged_files_uri)
-    last = merged.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+    last = last_run(spark, store)
     run = last + 1
     new = listing.join(merged, ["path", "modification_time"], "left_anti")
     files = _stored(

@@ -120,21 +120,27 @@ def republish_days(spark: SparkSession, batch: DataFrame, table: str) -> DataFra
     return read_published(spark, table)
 
 
-def empty_days(spark: SparkSession, days: Sequence[dt.date | None], table: str) -> None:
-    """Overwrites the partitions of ``days`` with no rows; None is the partition of the NULL day.
+def empty_partitions(
+    spark: SparkSession, location: str, schema: StructType, days: Sequence[dt.date | None]
+) -> None:
+    """Overwrites the day partitions under ``location`` with no rows; None is the NULL day's.
 
     An overwrite by day leaves days alone for which it has no rows, so days that
     lost their last row need this.
     """
-    if not days:
-        return
-    location = _location(spark, table)
-    columns = [f for f in S.PROCESSED_SCHEMA.fields if f.name != S.DATE_COLLECTED]
-    nothing = spark.createDataFrame([], StructType(columns))
+    nothing = spark.createDataFrame(
+        [], StructType([f for f in schema.fields if f.name != S.DATE_COLLECTED])
+    )
     for day in days:
         value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
         nothing.write.mode("overwrite").parquet(f"{location}/{S.DATE_COLLECTED}={value}")
-    spark.sql(f"REFRESH TABLE {table}")
+
+
+def empty_days(spark: SparkSession, days: Sequence[dt.date | None], table: str) -> None:
+    """Removes all rows of ``days`` from the warehouse table; None is the NULL day."""
+    if days:
+        empty_partitions(spark, _location(spark, table), S.PROCESSED_SCHEMA, days)
+        spark.sql(f"REFRESH TABLE {table}")
 
 
 def latest_by_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

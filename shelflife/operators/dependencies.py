@@ -25,15 +25,16 @@ def _refuted(rows: DataFrame, wanted: dict[tuple[int, ...], set[int]], width: in
     ``rows`` has a hash per column in ``h``, the hash of the whole row coming last.
     """
     sets = list(wanted)
-    keys = F.array(*[
-        F.when(F.forall(F.array(*[F.get("h", F.lit(c)) for c in chosen]), lambda x: x.isNotNull()),
-               F.struct(F.lit(n).alias("n"),
-                        F.xxhash64(*[F.get("h", F.lit(c)) for c in chosen]).alias("x"),
-                        F.hash(*[F.get("h", F.lit(c)) for c in chosen]).alias("y")))
-        for n, chosen in enumerate(sets)
-    ])
+    tried = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(list(chosen)).alias("columns"))
+                      for n, chosen in enumerate(sets)])
+    parts = F.transform("s.columns", lambda c: F.get("h", c))
+    keyed = (
+        rows.select("h", F.explode(tried).alias("s")).select("h", "s.n", parts.alias("parts"))
+        .where(F.forall("parts", lambda x: x.isNotNull()))
+        .select("h", F.struct("n", F.xxhash64("parts").alias("x"), F.hash("parts").alias("y")).alias("k"))
+    )
     values = [F.get("h", F.lit(c)) for c in range(width + 1)]
-    groups = rows.select("h", F.explode(F.array_compact(keys)).alias("k")).groupBy("k").agg(
+    groups = keyed.groupBy("k").agg(
         *[(F.min(v) != F.max(v)).alias(f"d{c}") for c, v in enumerate(values)]
     )
     found = groups.groupBy("k.n").agg(*[F.bool_or(f"d{c}").alias(f"d{c}") for c in range(width + 1)])

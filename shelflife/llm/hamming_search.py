@@ -1,16 +1,21 @@
 """Exact nearest binary codes by incremental multi-index hashing.
 
 A code is cut into m segments, and every code is indexed under each segment's
-value.  A search probes all values within radius 0 of the query's segments,
-then radius 1, and so on.  A code not met up to radius r differs by more than r
-bits in each segment, so by at least m*(r+1) in all: once the k-th nearest code
-found is closer than that, the result is exact and the query is finished.
+value.  A search probes the values at distance 0 from the query's segments, one
+segment after the other, then those at distance 1, and so on.  A code not met
+differs by more than the probed distance in every segment tried so far: once the
+k-th nearest code found is closer than the sum of these, the result is exact and
+the query is finished.
+
+Probes are many times the queries, which Spark cannot foresee, so their join is
+always a sorted one and never sends a side to all tasks.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 from shelflife.llm.common import materialize
 
 BITS = 64
+PROBES_AT_ONCE = 600
 
 
 def sign_code(vector: Column) -> Column:
@@ -37,15 +43,26 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _steps(width: int, segments: int) -> Iterator[tuple[int, list[int]]]:
+    """Radius and segments of each round of probes: one segment at a time once a radius has many."""
+    for radius in range(width + 1):
+        if math.comb(width, radius) <= PROBES_AT_ONCE:
+            yield radius, list(range(segments))
+        else:
+            yield from ((radius, [s]) for s in range(segments))
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, id, distance, rank``: the ``k`` nearest other rows of ``codes`` for each query.
 
     Both tables have ``id`` and a 64-bit ``code``; rows with a NULL in either are
-    left out.  Ties go to the smaller id.  A query does not find its own id.  If
-    there are fewer than ``k`` other rows, all are returned.  Ids should be unique.
+    left out, and repeated rows count once.  Ties go to the smaller id.  A query does
+    not find its own id.  If there are fewer than ``k`` other rows, all are returned.
     """
-    known = materialize(codes.select("id", "code").dropna(), "codes")
-    asked = materialize(queries.select(F.col("id").alias("query_id"), "code").dropna(), "queries")
+    known = materialize(codes.select("id", "code").dropna().distinct(), "codes")
+    asked = materialize(
+        queries.select(F.col("id").alias("query_id"), "code").dropna().distinct(), "queries"
+    )
     total = known.count()
     # One more than asked for, as a query may meet itself.
     keep = k + 1
@@ -61,46 +78,54 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     def segment(code: Column, k: int) -> Column:
         return F.shiftrightunsigned(code, shifts[k]).bitwiseAND(F.lit(masks[k])).cast("int")
 
-    def by_segment(values: list[Column]) -> Column:
-        return F.posexplode(F.array(*values)).alias("segment", "value")
-
     segments = range(len(shifts))
     index = materialize(
-        grouped.select("code", "ids", by_segment([segment(F.col("code"), s) for s in segments])),
+        grouped.select("code", "ids", F.posexplode(
+            F.array(*[segment(F.col("code"), s) for s in segments])
+        ).alias("segment", "value")),
         "segment-index",
     )
-    active = materialize(asked.select(F.col("code").alias("query")).distinct(), "active")
-    best = materialize(active.select("query", F.lit(0).alias("distance"),
-                                     F.lit(0).cast(known.schema["id"].dataType).alias("id"))
-                       .limit(0), "nearest")
+    apart = F.col("query").bitwiseXOR(F.col("code"))
+    distances = [F.bit_count(segment(apart, s)) for s in segments]
+    nearest = F.least(*distances)
+    # A code is met in several segments; it counts in the first of its closest ones.
+    first = F.array_position(F.array(*distances), nearest) - 1
+
+    # ``far`` is the distance of the last of the nearest codes found so far.
+    active = materialize(
+        asked.select(F.col("code").alias("query")).distinct().withColumn("far", F.lit(BITS)), "active"
+    )
+    best = active.select(
+        "query", F.col("far").alias("distance"), F.lit(None).cast(known.schema["id"].dataType).alias("id")
+    ).limit(0)
     finished = []
-    for radius in range(width + 1):
-        flips = F.lit([sum(1 << b for b in bits)
-                       for bits in itertools.combinations(range(width), radius)])
-        probes = active.select(
-            "query", by_segment([segment(F.col("query"), s) for s in segments])
-        ).select("query", "segment", F.explode(flips).alias("flip"), "value").select(
-            "query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value")
-        )
-        apart = F.col("query").bitwiseXOR(F.col("code"))
-        distances = [F.bit_count(segment(apart, s)) for s in segments]
-        nearest = reduce(F.least, distances) if len(distances) > 1 else distances[0]
-        # A code is met in several segments; it counts in the first of its closest ones.
-        first = F.array_position(F.array(*distances), nearest) - 1
-        met = probes.join(index, ["segment", "value"]).where(
-            (nearest == radius) & (first == F.col("segment"))
+    for radius, tried in _steps(width, len(shifts)):
+        flips = F.lit([sum(1 << b for b in bits) for bits in itertools.combinations(range(width), radius)])
+        own = F.array(*[F.struct(F.lit(s).alias("segment"), segment(F.col("query"), s).alias("own"))
+                        for s in tried])
+        probes = active.select("query", "far", F.inline(own)).select(
+            "query", "far", "segment", "own", F.explode(flips).alias("flip")
+        ).select("query", "far", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+        met = probes.hint("merge").join(index, ["segment", "value"]).where(
+            (nearest == radius) & (first == F.col("segment")) & (F.bit_count(apart) <= F.col("far"))
         ).select("query", F.bit_count(apart).alias("distance"), F.explode("ids").alias("id"))
-        best = materialize(_nearest(best.join(active, "query").unionByName(met), keep), "nearest")
-        proven = best.groupBy("query").agg(F.count("id").alias("n"), F.max("distance").alias("far"))
-        done = materialize(
-            proven.where((F.col("n") >= min(keep, total))
-                         & (F.col("far") < len(shifts) * (radius + 1))).select("query"),
-            "finished",
+        best = materialize(_nearest(best.union(met), keep), "nearest")
+        # Codes not met yet differ by more than the radius up to this segment, by the radius behind it.
+        unseen = len(shifts) * radius + tried[-1] + 1
+        proven = best.groupBy("query").agg(F.count("id").alias("n"), F.max("distance").alias("last"))
+        full = F.coalesce(F.col("n") >= min(keep, total), F.lit(False))
+        state = materialize(
+            active.drop("far").join(proven, "query", "left").select(
+                "query", F.when(full, F.col("last")).otherwise(BITS).alias("far"),
+                (full & (F.col("last") < unseen)).alias("done"),
+            ),
+            "active",
         )
-        finished.append(best.join(done, "query"))
-        active = materialize(active.join(done, "query", "left_anti"), "active")
+        finished.append(best.join(state.where("done").select("query"), "query"))
+        active = state.where("NOT done").drop("done")
         if active.isEmpty():
             break
+        best = best.join(active.select("query"), "query")
     found = reduce(DataFrame.union, finished)
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     return (

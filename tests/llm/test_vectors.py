@@ -40,6 +40,8 @@ def test_nearest_codes_match_brute_force(spark):
     codes[10:20] = [codes[0] ^ (1 << k) for k in range(10)]
     codes[20:25] = [codes[0]] * 5
     table = spark.createDataFrame([*enumerate(codes), (None, 3), (900, None)], "id long, code long")
+    # Repeated rows count once, in the table as in the queries.
+    table = table.union(table.where("id < 30"))
     asked = table.where("id % 20 = 0")
     found = hamming_search.nearest_codes(table, asked, k=7).collect()
     for q in range(0, 300, 20):

@@ -19,10 +19,12 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,10 @@ GROUP_PIECES = 25_000
 
 # Where white space meets a space, cutting the text there could change its tokens.
 _UNSAFE = re.compile(r"\s \s|\s $")
+_PLAIN_WORD = re.compile(r" \S+").fullmatch
 _MARKS = ".,;:!?"
+_BLOCK_CHARACTERS = 4 << 20
+_WORDS_AT_ONCE = 1000
 
 
 class CachedTokenizer:
@@ -42,7 +47,8 @@ class CachedTokenizer:
 
     A byte-level BPE tokenizer never joins a character with a following space,
     so a text's ids are those of its words, each with its leading space.  Texts
-    with longer runs of white space around spaces are encoded in one piece.
+    with longer runs of white space around spaces, or with a special token of the
+    tokenizer, are encoded in one piece.
     """
 
     def __init__(self, path: str, max_words: int = 1_500_000):
@@ -50,7 +56,10 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        # Byte-level vocabularies write a space as this letter.
+        self._opens_word[[k for t, k in self._tokenizer.get_vocab().items() if t[0] == "\u0120"]] = True
         self._max_words = max_words
         self._words: dict[str, bytes] = {}
 
@@ -58,34 +67,75 @@ class CachedTokenizer:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of ``text``."""
-        if _UNSAFE.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        missing = set(rest).difference(self._words)
-        if missing:
-            if len(self._words) + len(missing) > self._max_words:
-                self._words.clear()
-                missing = set(rest)
-            self._learn(missing)
-        head = self._encode([first])[0] if first else b""
-        return head + b"".join(map(self._words.__getitem__, rest))
-
-    def _learn(self, words: set[str]) -> None:
+    def _encode_words(self, words: list[str]) -> None:
+        """Learn words that start with a space and hold no other white space, many per call."""
+        for k in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[k : k + _WORDS_AT_ONCE]
+            found = self._tokenizer.encode("".join(some), add_special_tokens=False).ids
+            ids = np.asarray(found, dtype="<u4")
+            cuts = [*(4 * np.flatnonzero(self._opens_word[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self._words.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
+    def _learn(self, words: list[str]) -> None:
         """Encode new words; a closing mark is a token of its own after a letter or digit."""
-        closed = {}
+        plain, other, closed = set(), [], {}
         for word in words:
-            stem = word.rstrip(_MARKS)
-            if len(stem) < len(word) and stem[-1:].isalnum():
+            if not _PLAIN_WORD(word):
+                other.append(word)
+                continue
+            stem = word.rstrip(_MARKS) if word[-1] in _MARKS else word
+            if stem is not word and stem[-1].isalnum():
                 closed[word] = stem
-        new = list((words - closed.keys()).union(closed.values()).difference(self._words))
-        self._words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+                plain.add(stem)
+            else:
+                plain.add(word)
+        self._encode_words([w for w in plain if w not in self._words])
+        self._words.update(zip(other, self._encode(other), strict=True))
         marks = list({word[len(stem) :] for word, stem in closed.items()})
         tails = dict(zip(marks, self._encode(marks), strict=True))
         for word, stem in closed.items():
             self._words[word] = self._words[stem] + tails[word[len(stem) :]]
 
+    def _block(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that may be cut at spaces."""
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        starts = lists.offsets.to_numpy()
+        words = pc.list_flatten(lists)
+        inner = np.ones(len(words), dtype=bool)
+        inner[starts[:-1]] = False
+        spaced = pc.binary_join_element_wise(pa.scalar("", words.type), words, pa.scalar(" ", words.type))
+        coded = pc.if_else(pa.array(inner), spaced, words).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._words) + len(distinct) > self._max_words:
+            self._words.clear()
+        self._learn([w for w in distinct if w not in self._words])
+        ids = [self._words[w] for w in distinct]
+        sizes = np.fromiter(map(len, ids), dtype="int64", count=len(ids)) // 4
+        at = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
+        taken = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
+        data = taken.tobytes()
+        cuts = 4 * np.concatenate([[0], ends])[starts]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text, in order."""
+        block: list[str] = []
+        held = 0
+        for text in texts:
+            whole = _UNSAFE.search(text) or any(t in text for t in self._special)
+            if whole or held >= _BLOCK_CHARACTERS:
+                yield from self._block(block) if block else ()
+                block, held = [], 0
+            if whole:
+                yield from self._encode([text])
+            else:
+                block.append(text)
+                held += len(text)
+        yield from self._block(block) if block else ()
+
 
 @functools.cache
 def _tokenizer(path: str) -> CachedTokenizer:
@@ -113,8 +163,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFram
         for batch in batches:
             rows = [
                 (k, *piece)
-                for k, text in enumerate(batch["text"])
-                for piece in piece_rows(encoder.ids(text or "") + end, capacity)
+                for k, ids in enumerate(encoder.ids(text or "" for text in batch["text"]))
+                for piece in piece_rows(ids + end, capacity)
             ]
             at, piece, start, length, crc = np.asarray(rows, dtype="int64").reshape(-1, 5).T
             yield pd.DataFrame({

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import struct
+import zlib
 
 import pandas as pd
 import pytest
@@ -147,10 +149,15 @@ def test_tokens_and_placement_of_packed_pieces(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer())
-    plain.encode_special_tokens = True
-    texts = [*ODD, "a\n \n b.", "it's  's ok?! ", prose(3000, 3), *[prose(12, i) for i in range(80)]]
+    texts = [*ODD, "a\n \n b.", "it's  's ok?! ", "end<|endoftext|>of <|endoftext|> text", "Ġ Ġa ĠĠ. ...",
+             "new\nline a\u00a0b \u2003c x\ty. 9, é! 😀. ?", prose(3000, 3), *[prose(12, i) for i in range(80)]]
     rows = packing.pack_documents(documents(spark, texts), tokenizer(), 512).toPandas()
-    lengths = [len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts]
+    ids = [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    lengths = [len(x) for x in ids]
+    for r in rows.itertuples():
+        held = ids[r.doc_id][r.start : r.start + r.length]
+        assert len(held) == r.length and r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.length}I", *held))
+        assert r.length == 512 or r.piece == 0
     assert rows.groupby("doc_id")["length"].sum().to_dict() == dict(enumerate(lengths))
     rows = rows.sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()

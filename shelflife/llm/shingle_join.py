@@ -40,6 +40,7 @@ BLOCK_BYTES = 64 << 20
 PART_ROWS = 1000
 TASK_ROWS = 20_000
 PAIRS_HELD = 1 << 22
+PAIRS_CHECKED = 1 << 20
 _SIGNATURE_BITS = 48
 
 
@@ -345,19 +346,25 @@ def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs across components within a group that their outlines do not rule out."""
-    sizes = groups.groupBy("signature").agg(
-        F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")
+    members = F.count(F.lit(1))
+    sizes = materialize(
+        groups.groupBy("signature").agg(
+            F.ceil(members / PART_ROWS).cast("int").alias("parts"), members.alias("members")
+        ),
+        "group-sizes",
     )
     placed = (
         groups.select("signature", "class", "component")
-        .join(materialize(sizes, "group-sizes"), "signature")
+        .join(sizes.drop("members"), "signature")
         .withColumn("part", F.pmod(F.xxhash64("class"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("group", F.xxhash64("signature", F.least("part", "other"),
                                         F.greatest("part", "other")))
         .join(sets.select("class", "n_shingles", "outline"), "class")
     )
-    tasks = max(1, math.ceil(groups.count() / TASK_ROWS))
+    # Every member is repeated once per part of its group.
+    rows = sizes.agg(F.sum(F.col("members") * F.col("parts"))).first()[0] or 0
+    tasks = max(1, math.ceil(rows / TASK_ROWS))
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         held = task.sort_values("group")
@@ -365,18 +372,29 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
         parts = held["component"].to_numpy()[first]
         group = held["group"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-        met = np.empty(0, dtype="int64")
-        fresh: list[np.ndarray] = []
+        sizes = held["n_shingles"].to_numpy()[first]
+        outlines = held["outline"].to_numpy()[first]
+        waiting: list[np.ndarray] = []
+        found: list[np.ndarray] = []
+
+        def check() -> None:
+            """Judge the pairs met so far and keep only the promising ones."""
+            pairs = np.unique(np.concatenate(waiting))
+            waiting.clear()
+            for k in range(0, len(pairs), PAIRS_CHECKED):
+                some = pairs[k : k + PAIRS_CHECKED]
+                found.append(some[within_reach(*np.divmod(some, len(classes)), sizes, outlines)])
+
         for start, end in zip(cuts, cuts[1:], strict=False):
             members = np.sort(at[start:end])
             i, j = np.nonzero(np.triu(parts[members][:, None] != parts[members][None, :]))
-            fresh.append(members[i] * len(classes) + members[j])
-            if sum(map(len, fresh)) > PAIRS_HELD:
-                met, fresh = np.unique(np.concatenate([met, *fresh])), []
-        i, j = np.divmod(np.unique(np.concatenate([met, *fresh])), len(classes))
-        close = within_reach(i, j, held["n_shingles"].to_numpy()[first],
-                             held["outline"].to_numpy()[first])
-        return pd.DataFrame({"a": classes[i[close]], "b": classes[j[close]]})
+            waiting.append(members[i] * len(classes) + members[j])
+            if sum(map(len, waiting)) > PAIRS_CHECKED:
+                check()
+        if waiting:
+            check()
+        i, j = np.divmod(np.unique(np.concatenate(found)) if found else np.empty(0, "int64"), len(classes))
+        return pd.DataFrame({"a": classes[i], "b": classes[j]})
 
     return (
         placed.select("group", "class", "component", "n_shingles", "outline",

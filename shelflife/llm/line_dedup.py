@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.common import materialize
+from shelflife.llm.common import materialize, small_batches
 from shelflife.llm.components import connected_components
 from shelflife.llm.shingle_join import similar
 from shelflife.llm.shingles import Shingler
@@ -112,7 +112,7 @@ def _copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in small_batches(batches):
             for start in range(0, len(batch), PAIRS_PER_BLOCK):
                 part = batch[start : start + PAIRS_PER_BLOCK]
                 held = dict(zip(part["a"], part["x"], strict=True))
@@ -149,7 +149,7 @@ def _line_templates(docs: DataFrame) -> DataFrame:
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, counts = [], []
             for text in batch["text"]:
                 before = len(rows)
@@ -176,7 +176,7 @@ def _opened(lines: DataFrame) -> DataFrame:
     """``__text, __check, line, template, needed`` with the open templates of short lines."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [[_hash(t) for t in openings(words.split(" "))] for words in batch["words"]]
             yield batch.drop(columns="words").assign(template=found).explode("template").astype(
                 {"template": "int64"})

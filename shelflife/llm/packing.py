@@ -13,7 +13,6 @@ independently; a group wastes at most about one sequence.
 
 from __future__ import annotations
 
-import functools
 import math
 import os
 import re
@@ -137,9 +136,17 @@ class CachedTokenizer:
         yield from self._block(block) if block else ()
 
 
-@functools.cache
 def _tokenizer(path: str) -> CachedTokenizer:
-    return CachedTokenizer(path)
+    """The process's tokenizer for ``path``, with the words that earlier tasks learnt.
+
+    It is kept with an imported module, as code shipped with a task has no lasting variables.
+    """
+    import tokenizers
+
+    held = vars(tokenizers).setdefault("__tokenizers_by_path__", {})
+    if path not in held:
+        held[path] = CachedTokenizer(path)
+    return held[path]
 
 
 def piece_rows(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.common import materialize
+from shelflife.llm.common import materialize, small_batches
 from shelflife.llm.components import connected_components
 from shelflife.llm.shingles import Shingler, mix
 
@@ -157,7 +157,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_PER_BLOCK):
             found = [(_set_key(s), len(s)) for s in shingler.sets(batch["text"])]
             keys, sizes = zip(*found, strict=True) if found else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
@@ -178,7 +178,7 @@ def _shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_PER_BLOCK):
             for start in range(0, len(batch), TEXTS_PER_BLOCK):
                 sets = {}
                 for s in shingler.sets(batch["text"][start : start + TEXTS_PER_BLOCK]):
@@ -268,7 +268,7 @@ def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_PER_BLOCK):
             for start in range(0, len(batch), TEXTS_PER_BLOCK):
                 part = batch[start : start + TEXTS_PER_BLOCK]
                 sets = list(shingler.sets(part["text"]))
@@ -291,7 +291,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_PER_BLOCK):
             for start in range(0, len(batch), TEXTS_PER_BLOCK):
                 part = batch[start : start + TEXTS_PER_BLOCK]
                 texts = dict(zip(part["a"], part["x"], strict=True))
@@ -311,7 +311,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that their sketches do not rule out, so that fewer texts are fetched."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_PER_BLOCK):
             n = len(batch)
             close = within_reach(np.arange(n), n + np.arange(n),
                                  np.concatenate([batch["n"], batch["m"]]),

@@ -205,10 +205,16 @@ def keep_known_languages(docs: DataFrame, max_bits: float = UNKNOWN_BITS) -> Dat
     The languages are learnt from the documents' own labels.  A document is
     rejected if it has no letter, or if even the best language codes it no
     better than plain bytes.  With no labels at all, every document is kept.
+    All other columns are returned as they are.
     """
     trees = train(docs)
     if not trees.languages:
         return docs
-    judged = predict(docs, trees).where((F.col("lang_pred") != UNDETERMINED)
-                                        & (F.col("bits_per_byte") < max_bits))
-    return judged.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # Under names of their own, no column is taken for a prediction.
+    held = {c: c if c == "text" else f"column_{k}" for k, c in enumerate(docs.columns)}
+    judged = predict(docs.toDF(*held.values()), trees).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < max_bits)
+    )
+    return judged.select(*[
+        F.col("lang_pred" if c == "lang" else name).alias(c) for c, name in held.items()
+    ])

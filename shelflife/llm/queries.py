@@ -118,7 +118,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = known.where(chance < share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # The sample has a fixed expected size, so sending it to every task is safe.
-    classifier = toxicity.train(docs.join(F.broadcast(sample), "doc_id"))
+    classifier = toxicity.train(
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    )
     return toxicity.score(docs, classifier).select(
         "doc_id", _held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),

@@ -13,6 +13,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _RANDOM = np.random.default_rng(20).integers(1, 1 << 63, size=256 + WORDS + 1, dtype=np.uint64)
+_DIGIT = np.zeros(256, dtype=np.int32)
+_DIGIT[48:58] = 1
 _BYTE, _PLACE, _NO_WORD = _RANDOM[:256], _RANDOM[256:-1] | _U(1), _RANDOM[-1]
 _BASE = 0x9E3779B97F4A7C15
 
@@ -31,9 +33,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Shingler:
-    """Holds the powers that word hashes need; make one per task."""
+    """Holds the powers that word hashes need; make one per task.
 
-    def __init__(self) -> None:
+    With ``fields`` all words with a digit count as one and the same word.
+    """
+
+    def __init__(self, fields: bool = False) -> None:
+        self._fields = fields
         self._grow(_BLOCK + (1 << 16))
 
     def _grow(self, n: int) -> None:
@@ -49,7 +55,11 @@ class Shingler:
         starts = np.flatnonzero(gap[:-1] & ~gap[1:])
         ends = np.flatnonzero(~gap[:-1] & gap[1:])
         total = np.concatenate([[_U(0)], np.cumsum(_BYTE[b] * self._up[: len(b)], dtype=np.uint64)])
-        return mix((total[ends] - total[starts]) * self._down[starts]), starts
+        words = mix((total[ends] - total[starts]) * self._down[starts])
+        if self._fields:
+            digits = np.concatenate([[0], np.cumsum(_DIGIT[b])])
+            words[digits[ends] > digits[starts]] = _NO_WORD
+        return words, starts
 
     def _block(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words, starts = self._words(b" ".join(texts).translate(_LOWER))

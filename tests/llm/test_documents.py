@@ -11,6 +11,7 @@ import zlib
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife.llm import (
     language_id,
@@ -62,6 +63,34 @@ def test_empty_table_and_odd_rows(spark, apply):
     assert apply(docs.union(nulls)).count() >= 0
 
 
+@pytest.mark.parametrize("apply", [
+    language_id.keep_known_languages,
+    lambda d: line_dedup.drop_recurring_lines(d, count=None),
+    shingle_join.keep_one_of_each,
+    mixing.mix_documents,
+])
+def test_columns_with_clashing_names_are_returned_unchanged(spark, apply):
+    names = ["dropped", "toxic", "score", "lang_pred", "bits_per_byte", "n_dropped", "component_id",
+             "row_key", "kept_key", "text_key", "class", "node", "group", "template", "target", "taken",
+             "copies", "source_size", "rank", "weight", "length", "piece", "words", "first", "kept"]
+    docs = documents(spark, [prose(30, i) for i in range(6)] * 2)
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    rows = apply(docs)
+    assert rows.columns == docs.columns
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows.collect() for n in names)
+
+
+def test_short_prose_lines_stay_however_many(spark):
+    def line(r):
+        return " ".join(f"{'abcdefghij'[r.randrange(10)]}{'klmnopq'[k]}" for k in range(7))
+
+    for n in (100, 5000):
+        r = random.Random(n)
+        texts = ["\n".join(line(r) for _ in range(4)) for _ in range(n)]
+        rows = line_dedup.drop_recurring_lines(documents(spark, texts))
+        assert rows.agg(F.sum("n_dropped")).first()[0] < 0.01 * 4 * n
+
+
 def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

@@ -20,7 +20,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines whose template recurs across documents."""
-    return line_dedup.drop_recurring_lines(docs).select(*docs.columns)
+    return line_dedup.drop_recurring_lines(docs, count=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -448,17 +448,25 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------------
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """The path of a stored table, one file or a folder of files, for a stream to read.
+
+    Streams take a plain path for a folder.  A pattern may also match a single file.
+    """
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def stream_land_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands delivered files as a restartable stream and returns the raw rows landed."""
     root = run_folder(spark, "stream-land")
-    listing = ST.read_listing_stream(spark, data_dir, file_glob=f"{LANDING}.parquet")
+    listing = ST.read_listing_stream(spark, _stream_path(data_dir, LANDING))
     ST.land_stream(listing, f"{root}/raw", f"{root}/checkpoint")
     return T.read_raw(spark, f"{root}/raw")
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's file read as a stream of appended rows."""
-    return ST.read_raw_stream(spark, data_dir, file_glob=f"{RAW}.parquet")
+    """The raw table's files read as a stream of appended rows."""
+    return ST.read_raw_stream(spark, _stream_path(data_dir, RAW))
 
 
 def stream_clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,7 +500,7 @@ def stream_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from a restartable stream that closes days after 30 days; later rows are set aside."""
     root = run_folder(spark, "stream-close")
-    listing = ST.read_listing_stream(spark, data_dir, file_glob=f"{LANDING}.parquet")
+    listing = ST.read_listing_stream(spark, _stream_path(data_dir, LANDING))
     CD.close_days_stream(listing, f"{root}/result", f"{root}/checkpoint")
     return CD.daily_totals(spark, f"{root}/result")
 

@@ -6,8 +6,10 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from shelflife import entrypoints as E
 from shelflife import schema as S
 from shelflife.operators import cleaning as C
 from shelflife.operators import reports as R
@@ -180,3 +182,13 @@ def test_landing_stream_feeds_the_cleaning_stream(spark, scratch_dir):
     expected = C.clean_items(L.landed_rows(listing))
     got = spark.read.parquet(processed).select(*S.PROCESSED_COLUMNS)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+@pytest.mark.parametrize("job", [E.stream_clean_items, E.stream_daily_counts, E.stream_top_products,
+                                 E.stream_rejection_audit, E.stream_close_days, E.stream_land_restartable])
+def test_streams_read_tables_of_several_files(spark, scratch_dir, job):
+    for name in ("discarded_items", "landing_files"):
+        _deliver(_chunks(name), os.path.join(scratch_dir, f"{name}.parquet"), range(CHUNKS))
+    want = spark_rows(job(spark, tables_dir("sf0.001")))
+    assert want
+    assert_same_rows(spark_rows(job(spark, scratch_dir)), want)

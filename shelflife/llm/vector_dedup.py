@@ -1,14 +1,13 @@
-"""Near-duplicate vectors by spherical-cap filters.
+"""Near-duplicate vectors by spherical caps.
 
-A filter is a direction; a vector belongs to it if it lies in the cap around
-it.  The directions are a random product code: the dimensions are cut into
-blocks, each with its own random unit vectors, and every combination of one
-vector per block is a filter.  So a huge number of filters is decoded from a
-few block scores: a vector is listed under all filters whose inner product is
-within ``margin`` of its best one.  Vectors close to each other rank the
-filters almost alike and meet under at least one, where their cosine is checked.
+A random set of directions covers the sphere.  A vector belongs to the cap
+around every direction whose inner product is within ``margin`` of its best
+one.  Vectors close to each other rank the directions almost alike and meet in
+at least one cap, where all their cosines are computed at once.  With about the
+square root of the number of vectors as directions, a vector is sent to a
+handful of caps, which hardly grows with the table.
 
-Equal vectors are handled as one with a count.  A filter with many vectors is
+Equal vectors are handled as one with a count.  A cap with many vectors is
 cut into blocks that are compared pair by pair in separate tasks.
 """
 
@@ -21,64 +20,64 @@ import pandas as pd
 from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelflife.llm.common import materialize
+from shelflife.llm.common import materialize, small_batches
 from shelflife.llm.components import connected_components
 
 MIN_COSINE = 0.98
-MARGIN = 0.08
-BLOCKS = 2
-BLOCK_ROWS = 1000
+MARGIN = 0.12
+BLOCK_ROWS = 3000
 TASK_ROWS = 10_000
+MATRIX_ROWS = 1000
 
 
-def product_code(dimensions: int, per_block: int, blocks: int, seed: int) -> list[np.ndarray]:
-    """Per block of dimensions, its random directions, scaled so that filters are unit vectors."""
-    rng = np.random.default_rng(seed)
-    code = []
-    for part in np.array_split(np.arange(dimensions), blocks):
-        words = rng.standard_normal((per_block, len(part)))
-        code.append(words / np.linalg.norm(words, axis=1, keepdims=True) / math.sqrt(blocks))
-    return code
-
-
-def decode(units: np.ndarray, code: list[np.ndarray], margin: float) -> tuple[np.ndarray, ...]:
-    """(vector, filter) of all filters within ``margin`` of each vector's best one."""
-    vectors = np.arange(len(units))
-    filters = np.zeros(len(units), dtype="int64")
-    slack = np.full(len(units), margin)
-    at = 0
-    for words in code:
-        score = units[:, at : at + words.shape[1]] @ words.T
-        at += words.shape[1]
-        loss = score.max(axis=1, keepdims=True) - score
-        of, word = np.nonzero(loss[vectors] <= slack[:, None])
-        slack = slack[of] - loss[vectors[of], word]
-        filters = filters[of] * len(words) + word
-        vectors = vectors[of]
-    return vectors, filters
-
-
-def _links(units: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.ndarray,
+def directions(dimensions: int, count: int, seed: int) -> np.ndarray:
+    """Random unit vectors, one per row."""
+    found = np.random.default_rng(seed).standard_normal((count, dimensions))
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+
+def _units(vectors: pd.Series) -> np.ndarray:
+    found = np.stack(vectors).astype("float64")
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+
+def _links(units: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: list[np.ndarray],
            min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector counted here, and its smallest neighbour's place within the group.
 
     ``side`` tells the two blocks apart, whose vectors are compared across only.
-    ``earlier`` marks the filters before this one that hold a vector: a pair that
+    ``earlier`` lists the caps before this one that hold a vector: a pair that
     shares one of them is counted there.
     """
-    near = units @ units.T >= min_cosine
+    near = np.empty((len(units), len(units)), dtype=bool)
+    for at in range(0, len(units), MATRIX_ROWS):
+        near[at : at + MATRIX_ROWS] = units[at : at + MATRIX_ROWS] @ units.T >= min_cosine
     np.fill_diagonal(near, False)
     if side.any() and not side.all():
         near &= side[:, None] != side[None, :]
-    counted = near & (earlier @ earlier.T == 0) if earlier.shape[1] else near
-    root = np.arange(len(units))
+    links, root = np.zeros(len(units), dtype="int64"), np.arange(len(units))
+    # Most vectors are close to no other; the rest is done for those that are.
+    some = np.flatnonzero(near.any(axis=1))
+    near = near[np.ix_(some, some)]
+    parts = [slice(at, at + MATRIX_ROWS) for at in range(0, len(some), MATRIX_ROWS)]
+    least = np.arange(len(some))
     while True:
-        least = np.minimum(root, np.where(near, root[None, :], len(root)).min(axis=1, initial=len(root)))
+        before = least
+        around = [np.where(near[p], before, len(some)).min(axis=1) for p in parts]
+        least = np.minimum(before, np.concatenate([before[:0], *around]))
         least = least[least]
-        if (least == root).all():
-            return counted @ copies, root
-        root = least
+        if (least == before).all():
+            break
+    root[some] = some[least]
+    known, at = np.unique(np.concatenate([np.zeros(0, "int32"), *[earlier[k] for k in some]]),
+                          return_inverse=True)
+    shared = np.zeros((len(some), len(known)), dtype="float32")
+    shared[np.repeat(np.arange(len(some)), [len(earlier[k]) for k in some]), at] = 1
+    for p in parts:
+        links[some[p]] = (near[p] & (shared[p] @ shared.T == 0)) @ copies[some]
+    return links, root
 
 
 def near_duplicates(
@@ -92,10 +91,12 @@ def near_duplicates(
     a NULL or non-finite value, link with nothing.  Repeated rows link with each
     other.  Vectors of other lengths than most never meet the others.
     """
-    rows = vectors.select(
-        "vec_id", "label", F.col("embedding").cast("array<double>").alias("vector")
-    )
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    # Single precision is kept as it is: it takes half the room and loses nothing.
+    given = vectors.schema["embedding"].dataType
+    single = isinstance(given, T.ArrayType) and isinstance(given.elementType, T.FloatType)
+    kind = "array<float>" if single else "array<double>"
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast(kind).alias("vector"))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = (
         F.col("vec_id").isNotNull() & F.col("label").isNotNull()
         & F.coalesce((squares > 0) & (squares < float("inf")) & ~F.isnan(squares), F.lit(False))
@@ -108,40 +109,41 @@ def near_duplicates(
     ).withColumn("class", F.monotonically_increasing_id())
     classes = materialize(classes, "vector-classes")
     total = classes.count()
-    per_block = max(8, math.ceil((total / 4) ** (1 / BLOCKS)))
+    count = max(8, math.ceil(math.sqrt(total)))
 
-    def list_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
+    def list_caps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[int, np.ndarray] = {}
+        for batch in small_batches(batches):
             for length, part in batch.groupby(batch["vector"].map(len)):
-                units = np.stack(part["vector"])
-                units = units / np.linalg.norm(units, axis=1, keepdims=True)
-                blocks = min(BLOCKS, length)
-                code = codes.setdefault(length, product_code(length, per_block, blocks, seed))
-                of, filters = decode(units, code, margin)
-                lists = np.split(filters, np.searchsorted(of, np.arange(1, len(part))))
-                yield part.assign(filters=[np.sort(x) for x in lists], vector=list(units))
+                if length not in known:
+                    known[length] = directions(length, count, seed)
+                score = _units(part["vector"]) @ known[length].T
+                of, caps = np.nonzero(score >= score.max(axis=1, keepdims=True) - margin)
+                lists = np.split(caps.astype("int32"), np.searchsorted(of, np.arange(1, len(part))))
+                yield part.assign(caps=lists)
 
     members = materialize(
         classes.select("class", "copies", "label", "vector").mapInPandas(
-            list_filters,
+            list_caps,
             f"class long, copies long, label {classes.schema['label'].dataType.simpleString()}, "
-            "vector array<double>, filters array<long>",
+            f"vector {kind}, caps array<int>",
         ),
-        "vector-filters",
+        "vector-caps",
     )
-    group = [F.col("label"), F.size("vector").alias("length"), F.explode("filters").alias("filter")]
-    sizes = (
-        members.select(*group).groupBy("label", "length", "filter").count().where("count > 1")
-        .withColumn("parts", F.ceil(F.col("count") / BLOCK_ROWS).cast("int"))
+    group = ["label", "length", "cap"]
+    listed = members.withColumn("length", F.size("vector")).withColumn("cap", F.explode("caps"))
+    sizes = materialize(
+        listed.groupBy(*group).count()
+        .withColumn("parts", F.ceil(F.col("count") / BLOCK_ROWS).cast("int")),
+        "vector-cap-sizes",
     )
+    # Only caps of several blocks are looked up; there are few, each with thousands of vectors.
     placed = (
-        members.select("class", "copies", "vector", "filters", *group)
-        .join(sizes, ["label", "length", "filter"])
+        listed.join(F.broadcast(sizes.where("parts > 1").drop("count")), group, "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.pmod(F.xxhash64("class"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("group", F.xxhash64("label", "length", "filter", F.least("part", "other"),
-                                        F.greatest("part", "other")))
+        .withColumn("group", F.xxhash64(*group, F.least("part", "other"), F.greatest("part", "other")))
     )
     tasks = max(1, math.ceil(sizes.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0)
                 // TASK_ROWS)
@@ -151,13 +153,9 @@ def near_duplicates(
         for _, held in task.groupby("group"):
             if len(held) < 2:
                 continue
-            here = held["filter"].iloc[0]
-            before = [x[x < here] for x in held["filters"]]
-            known, at = np.unique(np.concatenate(before), return_inverse=True)
-            earlier = np.zeros((len(held), len(known)), dtype="float32")
-            earlier[np.repeat(np.arange(len(held)), [len(x) for x in before]), at] = 1
+            earlier = [x[x < cap] for x, cap in zip(held["caps"], held["cap"], strict=True)]
             part = held["part"].to_numpy()
-            links, root = _links(np.stack(held["vector"]), held["copies"].to_numpy(),
+            links, root = _links(_units(held["vector"]), held["copies"].to_numpy(),
                                  part != part[0], earlier, min_cosine)
             ids = held["class"].to_numpy()
             linked = (links > 0) | (root != np.arange(len(held)))
@@ -166,7 +164,7 @@ def near_duplicates(
         return pd.concat([empty, *found])
 
     links = materialize(
-        placed.select("class", "copies", "vector", "filters", "filter", "part", "group",
+        placed.select("class", "copies", "vector", "caps", "cap", "part", "group",
                       F.pmod("group", F.lit(tasks)).alias("task"))
         .groupBy("task").applyInPandas(compare, "a long, b long, links long"),
         "vector-links",

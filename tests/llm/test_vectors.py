@@ -34,6 +34,37 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert vector_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_meet_in_few_caps_and_across_blocks(spark, monkeypatch):
+    sent = []
+    store = vector_dedup.materialize
+
+    def watched(df, name):
+        stored = store(df, name)
+        lists = [c for c, kind in stored.dtypes if kind in ("array<int>", "array<bigint>")]
+        sent.extend(stored.selectExpr(f"avg(size({c}))").first()[0] for c in lists)
+        return stored
+
+    monkeypatch.setattr(vector_dedup, "materialize", watched)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(vector_dedup, "MATRIX_ROWS", 7)
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((3000, 64))
+    vectors[:300] = vectors[0] + 0.12 * rng.standard_normal((300, 64))
+    vectors = vectors.astype("float32")
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicates(table).collect()}
+    units = vectors.astype("float64")
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    root = np.arange(3000)
+    for _ in range(30):
+        root = np.where(near, root, 3000).min(axis=1)
+    assert near.sum() > 10_000
+    assert got == {i: (int(near[i].sum()) - 1, int(root[i])) for i in range(3000)}
+    assert len(sent) == 1 and sent[0] < 10
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = np.random.default_rng(4)
     codes = [int(x) for x in rng.integers(-(1 << 63), 1 << 63, 300)]

@@ -111,6 +111,27 @@ def test_dependencies_match_plain_search(spark, monkeypatch, first_look):
     assert ("a", "b") in got
 
 
+@pytest.mark.parametrize("second_look", [20, 1000])
+def test_dependencies_move_rows_once_for_sets_that_share_a_column(spark, monkeypatch, second_look):
+    monkeypatch.setattr(dependencies, "FIRST_LOOK_ROWS", 50)
+    monkeypatch.setattr(dependencies, "SECOND_LOOK_ROWS", second_look)
+    monkeypatch.setattr(dependencies, "EVEN_SHARE", 0.2)
+    plans, refuted = [], dependencies._refuted
+
+    def watched(rows, wanted, width, dealt_by=None):
+        plans.append((len(wanted), dealt_by))
+        return refuted(rows, wanted, width, dealt_by)
+
+    monkeypatch.setattr(dependencies, "_refuted", watched)
+    rng = random.Random(8)
+    rows = [(a := rng.randrange(40), b := rng.choice([None, *range(30)]), a % 7, rng.randrange(3),
+             None if b is None else a * b % 11) for _ in range(300)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    got = sorted(map(tuple, dependencies.column_dependencies(table).collect()))
+    assert got == plain_dependencies(rows, list("abcde"))
+    assert any(dealt_by and sets > 1 for sets, dealt_by in plans)
+
+
 def test_drift_matches_plain_shares(spark):
     rng = random.Random(4)
     rows, mixes = [], [[1, 1, 1, 0], [1, 1, 1, 0], [1, 1, 1, 0], [0, 1, 0, 9]]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -187,8 +189,19 @@ def test_landing_stream_feeds_the_cleaning_stream(spark, scratch_dir):
 @pytest.mark.parametrize("job", [E.stream_clean_items, E.stream_daily_counts, E.stream_top_products,
                                  E.stream_rejection_audit, E.stream_close_days, E.stream_land_restartable])
 def test_streams_read_tables_of_several_files(spark, scratch_dir, job):
-    for name in ("discarded_items", "landing_files"):
-        _deliver(_chunks(name), os.path.join(scratch_dir, f"{name}.parquet"), range(CHUNKS))
-    want = spark_rows(job(spark, tables_dir("sf0.001")))
+    rows = [{c: float(k) if c in (S.DOLLAR_VALUE, S.LAT, S.LONG) else f"{c} {k % 3}" for c in S.RAW_COLUMNS}
+            | {S.ID: k, S.DATE_COLLECTED: f"2024-01-0{k}", S.LABEL_DATE: "2024-01-09"} for k in range(1, 9)]
+    files = []
+    for r in rows:
+        text = (",".join(r) + "\n" + ",".join(map(str, r.values())) + "\n").encode()
+        files.append({"path": f"/landing/{r[S.ID]}.csv", "modification_time": dt.datetime(2024, 1, 9),
+                      "length": len(text), "content": text})
+    whole, parts = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "parts")
+    os.makedirs(whole)
+    for name, made in (("discarded_items", rows), ("landing_files", files)):
+        table = pa.Table.from_pylist(made)
+        pq.write_table(table, os.path.join(whole, f"{name}.parquet"))
+        _deliver([table.slice(k, 2) for k in range(0, 8, 2)], os.path.join(parts, f"{name}.parquet"), range(4))
+    want = spark_rows(job(spark, whole))
     assert want
-    assert_same_rows(spark_rows(job(spark, scratch_dir)), want)
+    assert_same_rows(spark_rows(job(spark, parts)), want)

@@ -83,6 +83,23 @@ def test_nearest_codes_match_brute_force(spark):
     assert hamming_search.nearest_codes(table.limit(0), asked).count() == 0
 
 
+def test_nearest_codes_of_many_shards_and_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SHARD_CODES", 150)
+    monkeypatch.setattr(hamming_search, "QUERIES_TOGETHER", 40)
+    monkeypatch.setattr(hamming_search, "PROBES_HELD", 500)
+    rng = np.random.default_rng(6)
+    codes = rng.integers(-(1 << 63), 1 << 63, 3000)
+    # A dense group: many codes share the values of most segments.
+    codes[:800] = codes[0] ^ (1 << rng.integers(0, 60, 800)) ^ (1 << rng.integers(0, 60, 800))
+    table = spark.createDataFrame([(f"v{i:04}", int(c)) for i, c in enumerate(codes)], "id string, code long")
+    found = hamming_search.nearest_codes(table, table.where("substr(id, 2) % 20 = 0"), k=5).collect()
+    assert len(found) == 150 * 5
+    apart = np.bitwise_count((codes[::20, None] ^ codes).view("uint64")).astype(int)
+    for q, distances in enumerate(apart):
+        best = sorted((int(d), f"v{i:04}") for i, d in enumerate(distances) if i != 20 * q)[:5]
+        assert sorted((r.distance, r.id) for r in found if r.query_id == f"v{20 * q:04}") == best
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.common import materialize
+from shelflife.llm.common import materialize, small_batches
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -37,7 +37,7 @@ GROUP_PIECES = 25_000
 _UNSAFE = re.compile(r"\s \s|\s $")
 _PLAIN_WORD = re.compile(r" \S+").fullmatch
 _MARKS = ".,;:!?"
-_BLOCK_CHARACTERS = 4 << 20
+_BLOCK_CHARACTERS = 1 << 20
 _WORDS_AT_ONCE = 1000
 
 
@@ -48,9 +48,12 @@ class CachedTokenizer:
     so a text's ids are those of its words, each with its leading space.  Texts
     with longer runs of white space around spaces, or with a special token of the
     tokenizer, are encoded in one piece.
+
+    At most ``max_words`` words are remembered, and those of the block at hand: most
+    distinct words are rare, so more of them take memory and save little time.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -167,7 +170,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFram
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _tokenizer(tokenizer)
         end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [
                 (k, *piece)
                 for k, ids in enumerate(encoder.ids(text or "" for text in batch["text"]))

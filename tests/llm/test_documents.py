@@ -194,6 +194,19 @@ def test_tokens_and_placement_of_packed_pieces(spark):
     assert rows["sequence_id"].nunique() <= sum(lengths) / 512 + 2
 
 
+def test_tokenizer_memory_does_not_grow_with_distinct_words():
+    import tracemalloc
+
+    # Made-up texts in which every word is new.
+    texts = (" ".join(f"w{1000 * k + n:x}" for n in range(1000)) for k in range(500))
+    encoder = packing.CachedTokenizer(tokenizer())
+    tracemalloc.start()
+    assert sum(1 for _ in encoder.ids(texts)) == 500
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 90 << 20
+
+
 def test_every_capacity_of_a_sequence_holds():
     lengths = pd.Series(random.Random(1).choices(range(1, 900), k=500)).to_numpy()
     for rule in ("norm", "dot"):

@@ -41,6 +41,7 @@ PART_ROWS = 1000
 TASK_ROWS = 20_000
 PAIRS_HELD = 1 << 22
 PAIRS_CHECKED = 1 << 20
+FILTER_WORDS = 1 << 20
 _SIGNATURE_BITS = 48
 
 
@@ -107,13 +108,13 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.concatenate(owners), np.concatenate(found), least
 
 
-def parity_sketch(shingles: np.ndarray, bits_each: int = 4) -> bytes:
+def parity_sketch(shingles: np.ndarray) -> bytes:
     """Per bit, whether an odd number of shingles falls on it: differing bits need differing sets.
 
-    The number of bits is a power of two of at least ``bits_each`` per shingle, so the
+    The number of bits is a power of two of at least four per shingle, so the
     halves of a longer sketch can be combined to the sketch of half its length.
     """
-    size = max(8, 1 << (bits_each * len(shingles) - 1).bit_length())
+    size = max(8, 1 << (4 * len(shingles) - 1).bit_length())
     bits = np.bincount((mix(shingles) % _U(size)).astype("int64"), minlength=size) & 1
     return np.packbits(bits.astype(bool)).tobytes()
 
@@ -259,11 +260,30 @@ def _candidate_groups(shared: DataFrame) -> DataFrame:
     return kept.join(materialize(ends.where("low <> high"), "group-ends"), "signature")
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose hash ``key`` is among the ``wanted`` ones, and few others.
+
+    A bit map of bounded size goes to every task, so that a join that follows moves
+    few texts that it does not need.
+    """
+    words = min(FILTER_WORDS, 1 + wanted.count() // 4)
+    place = F.pmod(key, F.lit(64 * words))
+    bits = (
+        wanted.select(place.alias("__place"))
+        .groupBy(F.shiftright("__place", 6).alias("__word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(__place % 64)))").alias("__bits"))
+    )
+    return (
+        rows.withColumn("__place", place).withColumn("__word", F.shiftright("__place", 6))
+        .join(F.broadcast(bits), "__word").where("getbit(__bits, int(__place % 64)) = 1")
+        .select(*rows.columns)
+    )
+
+
 def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``class, n_shingles, sketch, outline, text`` of the wanted ``class, text_key`` rows.
+    """``class, n_shingles, sketch, text`` of the wanted ``class, text_key`` rows.
 
-    The outline is a shorter sketch, for a first look at many pairs.  The text is
-    kept as it is smaller than its shingles.
+    The text is kept as it is smaller than its shingles.
     """
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -275,14 +295,13 @@ def _exact_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pd.DataFrame({
                     "class": part["class"], "n_shingles": [len(s) for s in sets],
                     "sketch": [parity_sketch(s) for s in sets],
-                    "outline": [parity_sketch(s, 1) for s in sets],
                     "text": part["text"],
                 })
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     return (
-        texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("class", "text")
-        .mapInPandas(collect, "class long, n_shingles long, sketch binary, outline binary, text string")
+        _likely(texts, "text_key", wanted).join(wanted, "text_key").dropDuplicates(["text_key"]).select("class", "text")
+        .mapInPandas(collect, "class long, n_shingles long, sketch binary, text string")
     )
 
 
@@ -300,6 +319,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good = [similar(sets[a], sets[b]) for a, b in zip(part["a"], part["b"], strict=True)]
                 yield part.loc[good, ["a", "b"]]
 
+    either = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = _likely(sets, "class", either)
     left = sets.select(F.col("class").alias("a"), F.col("text").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("text").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(
@@ -345,7 +366,7 @@ def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs across components within a group that their outlines do not rule out."""
+    """Pairs across components within a group that their sketches do not rule out."""
     members = F.count(F.lit(1))
     sizes = materialize(
         groups.groupBy("signature").agg(
@@ -360,7 +381,7 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("group", F.xxhash64("signature", F.least("part", "other"),
                                         F.greatest("part", "other")))
-        .join(sets.select("class", "n_shingles", "outline"), "class")
+        .join(sets.select("class", "n_shingles", "sketch"), "class")
     )
     # Every member is repeated once per part of its group.
     rows = sizes.agg(F.sum(F.col("members") * F.col("parts"))).first()[0] or 0
@@ -373,7 +394,7 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
         group = held["group"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
         sizes = held["n_shingles"].to_numpy()[first]
-        outlines = held["outline"].to_numpy()[first]
+        sketches = held["sketch"].to_numpy()[first]
         waiting: list[np.ndarray] = []
         found: list[np.ndarray] = []
 
@@ -383,7 +404,7 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
             waiting.clear()
             for k in range(0, len(pairs), PAIRS_CHECKED):
                 some = pairs[k : k + PAIRS_CHECKED]
-                found.append(some[within_reach(*np.divmod(some, len(classes)), sizes, outlines)])
+                found.append(some[within_reach(*np.divmod(some, len(classes)), sizes, sketches)])
 
         for start, end in zip(cuts, cuts[1:], strict=False):
             members = np.sort(at[start:end])
@@ -397,7 +418,7 @@ def _remaining_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.DataFrame({"a": classes[i], "b": classes[j]})
 
     return (
-        placed.select("group", "class", "component", "n_shingles", "outline",
+        placed.select("group", "class", "component", "n_shingles", "sketch",
                       F.pmod("group", F.lit(tasks)).alias("task"))
         .groupBy("task").applyInPandas(compare, "a long, b long").distinct()
     )
@@ -431,7 +452,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ends = ends.select(F.col("class").alias("a"), "b").distinct()
     links = links.union(materialize(_verified(_plausible(ends, sets), sets), "links"))
     groups = _open_groups(groups.drop("component"), links)
-    remaining = _plausible(_remaining_pairs(groups, sets), sets)
+    remaining = materialize(_remaining_pairs(groups, sets), "remaining")
     links = links.union(materialize(_verified(remaining, sets), "links"))
 
     reached = materialize(connected_components(links), "components")

@@ -100,6 +100,31 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_near_misses_of_one_group_are_not_paired(spark):
+    base = [f"{w}{k}" for k, w in enumerate(WORDS[:300])]
+    texts = []
+    for n in range(60):
+        copy = list(base)
+        for k in range(4):
+            copy[10 + 70 * k + n] = f"changed{n}"
+        texts.append(" ".join(copy))
+    docs = documents(spark, texts)
+    sets = shingle_join._exact_sets(docs, docs.select(
+        F.col("doc_id").alias("class"), F.xxhash64("text").alias("text_key")))
+    groups = docs.select(F.lit(1).alias("signature"), F.col("doc_id").alias("class"),
+                         F.col("doc_id").alias("component"))
+    near = {(a, b) for a in range(60) for b in range(a) if a - b < 5}
+    found = {(max(r), min(r)) for r in shingle_join._remaining_pairs(groups, sets).collect()}
+    assert len(found - near) < 10
+
+
+def test_only_texts_that_may_be_wanted_are_moved(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("hash"), "id")
+    wanted = rows.where("id % 100 = 0").select("hash")
+    likely = {r.id for r in shingle_join._likely(rows, "hash", wanted).collect()}
+    assert likely >= set(range(0, 20_000, 100)) and len(likely) < 3000
+
+
 def test_similar_documents_match_all_pairs(spark):
     texts = list(ODD)
     for seed in range(12):

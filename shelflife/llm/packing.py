@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 import os
 import re
-import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -33,93 +32,116 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 25_000
 
-# Where white space meets a space, cutting the text there could change its tokens.
+# Where white space meets a space, cutting the text there could change its tokens.  The two
+# control characters mark words that have no space before them.
 _UNSAFE = re.compile(r"\s \s|\s $")
-_PLAIN_WORD = re.compile(r" \S+").fullmatch
-_MARKS = ".,;:!?"
-_BLOCK_CHARACTERS = 1 << 20
+_FIRST, _AFTER_NEWLINE = "\x01", "\x00"
+_INK = r"[^\s\x{0b}\x{85}\pZ]"
+_BLOCK_CHARACTERS = 2 << 20
 _WORDS_AT_ONCE = 1000
 
 
+def _ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges of ``values`` that begin at ``starts``, one after the other."""
+    shift = starts - (np.cumsum(sizes) - sizes)
+    return values[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
 class CachedTokenizer:
-    """Token ids of whole texts, encoding each distinct space-separated word once.
+    """Token ids of whole texts, encoding each distinct word of a block of texts once.
 
-    A byte-level BPE tokenizer never joins a character with a following space,
-    so a text's ids are those of its words, each with its leading space.  Texts
-    with longer runs of white space around spaces, or with a special token of the
-    tokenizer, are encoded in one piece.
+    A byte-level BPE tokenizer never joins a character with a following space, nor with a
+    single newline between two words, so a text's ids are those of its words, each with the
+    space or newline before it.  Texts with longer runs of white space around spaces, or with
+    a special token of the tokenizer, are encoded in one piece.
 
-    At most ``max_words`` words are remembered, and those of the block at hand: most
-    distinct words are rare, so more of them take memory and save little time.
+    Between blocks at most ``max_words`` words are remembered.  When there are more, the half
+    that the most blocks had stays: most distinct words are rare and not worth the memory.
     """
 
-    def __init__(self, path: str, max_words: int = 200_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
-        # Byte-level vocabularies write a space as this letter.
-        self._opens_word[[k for t, k in self._tokenizer.get_vocab().items() if t[0] == "\u0120"]] = True
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = [_FIRST, _AFTER_NEWLINE, *special]
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        # Byte-level vocabularies write a space and a newline as these letters.
+        self._opens_word[[k for t, k in vocabulary.items() if t[0] in "\u0120\u010a"]] = True
         self._max_words = max_words
-        self._words: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids = np.empty(0, dtype="<u4")
+        self._sizes = np.empty(0, dtype="int64")
+        self._blocks = np.empty(0, dtype="int64")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Learn words that start with a space and hold no other white space, many per call."""
-        for k in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[k : k + _WORDS_AT_ONCE]
-            found = self._tokenizer.encode("".join(some), add_special_tokens=False).ids
-            ids = np.asarray(found, dtype="<u4")
-            cuts = [*(4 * np.flatnonzero(self._opens_word[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self._words.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; a closing mark is a token of its own after a letter or digit."""
-        plain, other, closed = set(), [], {}
-        for word in words:
-            if not _PLAIN_WORD(word):
-                other.append(word)
-                continue
-            stem = word.rstrip(_MARKS) if word[-1] in _MARKS else word
-            if stem is not word and stem[-1].isalnum():
-                closed[word] = stem
-                plain.add(stem)
-            else:
-                plain.add(word)
-        self._encode_words([w for w in plain if w not in self._words])
-        self._words.update(zip(other, self._encode(other), strict=True))
-        marks = list({word[len(stem) :] for word, stem in closed.items()})
-        tails = dict(zip(marks, self._encode(marks), strict=True))
-        for word, stem in closed.items():
-            self._words[word] = self._words[stem] + tails[word[len(stem) :]]
+        return [np.asarray(e.ids, dtype="<u4") for e in found]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
+        plain = pc.match_substring_regex(words, f"^[ \n]{_INK}+$")
+        many = words.filter(plain).to_pylist()
+        # Each plain word starts with a token that no other part of it can have.
+        joined = ["".join(many[k : k + _WORDS_AT_ONCE]) for k in range(0, len(many), _WORDS_AT_ONCE)]
+        single = self._encode(words.filter(pc.invert(plain)).to_pylist())
+        ids = np.concatenate([np.empty(0, dtype="<u4"), *self._encode(joined)])
+        starts = np.flatnonzero(self._opens_word[ids])
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(pc.invert(plain))]))
+        sizes = np.concatenate([
+            np.diff(starts, append=len(ids)), np.asarray([len(s) for s in single], dtype="int64")
+        ])
+        ids = np.concatenate([ids, *single])
+        return _ranges(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add new words, marked as a block has them."""
+        rest = pc.utf8_slice_codeunits(words, 1)
+        spaced, broken = (
+            pc.binary_join_element_wise(pa.scalar(c, words.type), w, pa.scalar("", words.type))
+            for c, w in ((" ", words), ("\n", rest))
+        )
+        plain = pc.if_else(pc.starts_with(words, _FIRST), rest,
+                           pc.if_else(pc.starts_with(words, _AFTER_NEWLINE), broken, spaced))
+        ids, sizes = self._encode_words(plain)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = np.concatenate([self._ids, ids])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._blocks = np.concatenate([self._blocks, np.zeros(len(words), dtype="int64")])
+
+    def _forget(self) -> None:
+        """Keep the half of the words that recur most."""
+        kept = np.sort(np.argsort(-self._blocks, kind="stable")[: self._max_words // 2])
+        starts = np.cumsum(self._sizes) - self._sizes
+        self._ids = _ranges(self._ids, starts[kept], self._sizes[kept])
+        self._words = self._words.take(pa.array(kept))
+        self._sizes, self._blocks = self._sizes[kept], self._blocks[kept] // 2
 
     def _block(self, texts: list[str]) -> list[bytes]:
         """Ids of texts that may be cut at spaces."""
-        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        starts = lists.offsets.to_numpy()
-        words = pc.list_flatten(lists)
-        inner = np.ones(len(words), dtype=bool)
-        inner[starts[:-1]] = False
-        spaced = pc.binary_join_element_wise(pa.scalar("", words.type), words, pa.scalar(" ", words.type))
-        coded = pc.if_else(pa.array(inner), spaced, words).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._words) + len(distinct) > self._max_words:
-            self._words.clear()
-        self._learn([w for w in distinct if w not in self._words])
-        ids = [self._words[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), dtype="int64", count=len(ids)) // 4
-        at = coded.indices.to_numpy()
-        ends = np.cumsum(sizes[at])
-        shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
-        taken = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
-        data = taken.tobytes()
-        cuts = 4 * np.concatenate([[0], ends])[starts]
+        kind = pa.large_string()
+        marked = pc.binary_join_element_wise(
+            pa.scalar(_FIRST, kind), pa.array(texts, kind), pa.scalar("", kind)
+        )
+        marked = pc.replace_substring_regex(
+            marked, f"({_INK})\n({_INK})", f"\\1 {_AFTER_NEWLINE}\\2"
+        )
+        lists = pc.split_pattern(marked, " ")
+        coded = pc.list_flatten(lists).dictionary_encode()
+        known = pc.index_in(coded.dictionary, value_set=self._words)
+        place = known.fill_null(0).to_numpy().astype("int64")
+        new = known.is_null()
+        place[np.flatnonzero(new)] = len(self._words) + np.arange(known.null_count)
+        self._learn(coded.dictionary.filter(new))
+        self._blocks[place] += 1
+        at = place[coded.indices.to_numpy()]
+        sizes = self._sizes[at]
+        data = _ranges(self._ids, (np.cumsum(self._sizes) - self._sizes)[at], sizes).tobytes()
+        cuts = 4 * np.concatenate([[0], np.cumsum(sizes)])[lists.offsets.to_numpy()]
+        if len(self._words) > self._max_words:
+            self._forget()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -127,12 +149,12 @@ class CachedTokenizer:
         block: list[str] = []
         held = 0
         for text in texts:
-            whole = _UNSAFE.search(text) or any(t in text for t in self._special)
+            whole = any(t in text for t in self._whole) or _UNSAFE.search(text)
             if whole or held >= _BLOCK_CHARACTERS:
                 yield from self._block(block) if block else ()
                 block, held = [], 0
             if whole:
-                yield from self._encode([text])
+                yield self._encode([text])[0].tobytes()
             else:
                 block.append(text)
                 held += len(text)

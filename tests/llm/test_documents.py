@@ -232,6 +232,16 @@ def test_tokenizer_memory_does_not_grow_with_distinct_words():
     assert held < 90 << 20
 
 
+def test_frequent_words_are_encoded_once_among_many_rare_ones(monkeypatch):
+    # Made-up texts: one word recurs, all others are new.
+    texts = [" ".join(["a", *(f"w{9000 * k + n:x} often" for n in range(9000))]) for k in range(60)]
+    encoder = packing.CachedTokenizer(tokenizer(), max_words=100_000)
+    encode, asked = encoder._encode_words, []
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(map(str, words)) or encode(words))
+    assert sum(1 for _ in encoder.ids(texts)) == 60
+    assert asked.count(" often") == 1
+
+
 def test_every_capacity_of_a_sequence_holds():
     lengths = pd.Series(random.Random(1).choices(range(1, 900), k=500)).to_numpy()
     for rule in ("norm", "dot"):
